@@ -212,13 +212,20 @@ def answer_range_requests(requests: DataFrame, windows: DataFrame) -> DataFrame:
     span = daily.groupBy("dimension", "key").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     dense = span.select("dimension", "key", F.explode(F.sequence("first_day", "last_day")).alias("day"))
     running = Window.partitionBy("dimension", "key").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    same_day = (
+        (F.col("g.dimension") == F.col("t.dimension"))
+        & F.col("g.key").eqNullSafe(F.col("t.key"))
+        & (F.col("g.day") == F.col("t.day"))
+    )
     before = (
-        dense.join(daily, ["dimension", "key", "day"], "left")
+        dense.alias("g")
+        .join(daily.alias("t"), same_day, "left")
+        .select("g.dimension", "g.key", "g.day", *[F.coalesce(F.col(f"t.{c}"), F.lit(0)).alias(c) for c in TALLY_COLUMNS])
         .select(
             "dimension",
             "key",
             "day",
-            *[F.sum(F.coalesce(F.col(c), F.lit(0))).over(running).alias(f"d_{c}") for c in TALLY_COLUMNS],
+            *[F.sum(c).over(running).alias(f"d_{c}") for c in TALLY_COLUMNS],
         )
     )
     probe_span = probes.alias("p").join(

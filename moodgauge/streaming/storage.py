@@ -72,3 +72,34 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int, partition_by: lis
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{table_path}/batch_id={batch_id}")
+
+
+def current_version(spark: SparkSession, root: str) -> int | None:
+    """Newest committed version of a versioned table (one small read of its commit log)."""
+    log = committed_batches(spark, root)
+    if log is None:
+        return None
+    return log.agg(F.max("batch_id")).first()[0]
+
+
+def write_version(spark: SparkSession, root: str, df: DataFrame) -> int:
+    """Write ``df`` as the next version of the table at ``root`` and commit it.
+
+    The new version goes to its own folder and becomes current only when its
+    id reaches the commit log, so readers see the previous complete version
+    until then, never a half-written one.
+    """
+    cur = current_version(spark, root)
+    version = 0 if cur is None else cur + 1
+    df.write.mode("overwrite").parquet(f"{root}/version={version}")
+    commit_batch(spark, root, version)
+    return version
+
+
+def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
+    """A committed version of a versioned table, the newest by default."""
+    if version is None:
+        version = current_version(spark, root)
+    if version is None:
+        raise ValueError(f"no committed version under {root}")
+    return spark.read.parquet(f"{root}/version={version}")
