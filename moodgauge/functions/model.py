@@ -2,9 +2,10 @@
 
 Two ways in:
 
-* ``train_label_model`` fits a Spark ML pipeline (letter-run tokens, hashed
-  term frequencies, multinomial logistic regression) on posts that already
-  carry labels, such as the stored upstream labels.  Training and scoring
+* ``train_label_model`` fits a Spark ML pipeline (letter-run tokens and
+  token pairs, hashed term counts, L2-regularised multinomial logistic
+  regression) on posts that already carry labels, such as the stored
+  upstream labels.  Training and scoring
   are distributed Spark ML stages; nothing leaves the executors.
 * ``model_label_udf`` wraps any Python predictor (an ONNX session, a
   tokenizer plus classifier, ...) in an iterator pandas UDF: the model is
@@ -18,7 +19,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -35,18 +36,35 @@ def label_index(sentiment: Column) -> Column:
     return F.when(pos > 0, (pos - 1).cast("double"))
 
 
-def train_label_model(labelled: DataFrame, body: str = "body", sentiment: str = "sentiment", max_iter: int = 50) -> PipelineModel:
-    """Fit a five-class classifier on posts whose label is one of the five exact classes."""
+def train_label_model(
+    labelled: DataFrame,
+    body: str = "body",
+    sentiment: str = "sentiment",
+    max_iter: int = 100,
+    reg_param: float = 0.01,
+) -> PipelineModel:
+    """Fit a five-class classifier on posts whose label is one of the five exact classes.
+
+    Token pairs let the model see a negator next to the word it flips.
+    """
     train = labelled.where(F.col(body).isNotNull()).select(
         F.col(body).alias("_text"), label_index(F.col(sentiment)).alias("_label")
     ).where(F.col("_label").isNotNull())
     pipeline = Pipeline(
         stages=[
             RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=TOKEN_PATTERN, gaps=False, toLowercase=True),
-            HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=NUM_FEATURES),
-            IDF(inputCol="_tf", outputCol="_features"),
+            NGram(n=2, inputCol="_tokens", outputCol="_pairs"),
+            SQLTransformer(statement="SELECT *, concat(_tokens, _pairs) AS _terms FROM __THIS__"),
+            HashingTF(inputCol="_terms", outputCol="_features", numFeatures=NUM_FEATURES),
             LogisticRegression(
-                featuresCol="_features", labelCol="_label", predictionCol="_prediction", family="multinomial", maxIter=max_iter
+                featuresCol="_features",
+                labelCol="_label",
+                predictionCol="_prediction",
+                probabilityCol="_probability",
+                rawPredictionCol="_raw",
+                family="multinomial",
+                maxIter=max_iter,
+                regParam=reg_param,
             ),
         ]
     )
