@@ -327,12 +327,14 @@ def records_last_day(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
     """The trailing day's tally straight from landed records.
 
     A post counts when its 10-second window starts in [as_of - 1 day, as_of].
-    Records are first cut to a slightly wider record-time range that the
-    Parquet scan can use, so only about a day of records is de-duplicated,
-    decoded and scored.
+    Records are first cut to a slightly wider record-time range, pushed to
+    the Parquet scan as literal bounds, so only about a day of records is
+    read, de-duplicated, decoded and scored.
     """
     recs = _records(spark, tables_dir)
-    t = recs.select(F.max("timestamp")).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
+    if as_of is None:
+        as_of = recs.agg(F.max("timestamp")).first()[0]
+    t = F.lit(as_of).cast("timestamp")
     lo = trailing_start(t, DAY)
     pad = F.lit(WINDOW_SECONDS * MICROS)
     near = recs.where(

@@ -22,9 +22,20 @@ REVISION_COLUMNS = WINDOW_COLUMNS + ["batch_id"]
 
 
 def _latest(updates: DataFrame) -> DataFrame:
-    rev = F.struct(F.col("window_end"), *[F.col(c) for c in TALLY_COLUMNS], F.col("batch_id"))
-    latest = updates.groupBy(*WINDOW_KEY).agg(F.max_by(rev, F.col("batch_id")).alias("_r"))
-    return latest.select(*WINDOW_KEY, "_r.window_end", *[f"_r.{c}" for c in TALLY_COLUMNS], "_r.batch_id")
+    """Each window's values from its row with the largest batch_id.
+
+    One ``max_by`` per primitive column (rather than one over a struct)
+    keeps fixed-width aggregation buffers, so Spark plans a hash aggregate
+    with map-side partial aggregation instead of sorting every row.  The
+    row with the largest batch_id is unique up to exact copies, so the
+    columns all come from the same revision.
+    """
+    batch = F.col("batch_id")
+    return updates.groupBy(*WINDOW_KEY).agg(
+        F.max_by("window_end", batch).alias("window_end"),
+        *[F.max_by(c, batch).alias(c) for c in TALLY_COLUMNS],
+        F.max(batch).alias("batch_id"),
+    )
 
 
 def latest_window_tallies(updates: DataFrame) -> DataFrame:

@@ -22,8 +22,13 @@ from moodgauge.schemas import ALL, HASHTAG, TALLY_COLUMNS, USER
 
 
 def newest_window_start(windows: DataFrame) -> Column:
-    """The greatest window start in the table, as a scalar subquery (the default clock reading)."""
-    return windows.select(F.max("window_start")).scalar()
+    """The greatest window start in the table, as a literal (the default clock reading).
+
+    It is read once, when the query is built, so every range of a query uses
+    the same reading and both range bounds reach the Parquet scan as
+    literals.  Only that one value reaches the driver.
+    """
+    return F.lit(windows.agg(F.max("window_start")).first()[0]).cast("timestamp")
 
 
 def _as_of(windows: DataFrame, as_of) -> Column:
@@ -34,6 +39,11 @@ def _as_of(windows: DataFrame, as_of) -> Column:
     return F.lit(as_of).cast("timestamp")
 
 
+def _range_filter(windows: DataFrame, as_of, days: int) -> Column:
+    """window_start in [as_of - days, as_of]."""
+    return in_trailing_range(F.col("window_start"), _as_of(windows, as_of), days)
+
+
 def _key_filter(dimension: str, key) -> Column:
     cond = F.col("dimension") == dimension
     if dimension != ALL:
@@ -44,10 +54,7 @@ def _key_filter(dimension: str, key) -> Column:
 
 def trailing_tally(windows: DataFrame, dimension: str, key, days: int, as_of=None) -> DataFrame:
     """One row: counters summed over one key's windows starting in the trailing range; zeros when none."""
-    t = _as_of(windows, as_of)
-    return windows.where(_key_filter(dimension, key) & in_trailing_range(F.col("window_start"), t, days)).agg(
-        *sum_tallies()
-    )
+    return windows.where(_key_filter(dimension, key) & _range_filter(windows, as_of, days)).agg(*sum_tallies())
 
 
 def last_day(windows: DataFrame, as_of=None) -> DataFrame:
@@ -165,6 +172,9 @@ def answer_range_requests(requests: DataFrame, windows: DataFrame) -> DataFrame:
 
     No request is ever paired with all of a key's windows, and the overall
     dimension's single key is cut into days rather than held in one task.
+    The distinct requests, their probes and the requested keys' windows are
+    each used by several branches, so each is computed once and
+    checkpointed to the session's checkpoint folder.
     """
     distinct = requests.dropDuplicates(["request_id"])
     dimension = _route_column(0).cast("string")
@@ -183,20 +193,24 @@ def answer_range_requests(requests: DataFrame, windows: DataFrame) -> DataFrame:
         dimension.alias("_dim"),
         F.when(dimension == ALL, F.lit(None).cast("string")).otherwise(F.col("key")).alias("_key"),
         days.alias("_days"),
-    )
+    ).checkpoint()
     ok = reqs.where(F.col("status") == "ok")
     lo = F.timestamp_micros(F.unix_micros(trailing_start(F.col("as_of"), F.col("_days"))) - F.lit(1))
-    probes = ok.select(
-        "request_id",
-        F.col("_dim").alias("dimension"),
-        F.col("_key").alias("key"),
-        F.inline(
-            F.array(
-                F.struct(F.lit(1).alias("sign"), F.col("as_of").alias("t")),
-                F.struct(F.lit(-1).alias("sign"), lo.alias("t")),
-            )
-        ),
-    ).withColumn("day", _day(F.col("t")))
+    probes = (
+        ok.select(
+            "request_id",
+            F.col("_dim").alias("dimension"),
+            F.col("_key").alias("key"),
+            F.inline(
+                F.array(
+                    F.struct(F.lit(1).alias("sign"), F.col("as_of").alias("t")),
+                    F.struct(F.lit(-1).alias("sign"), lo.alias("t")),
+                )
+            ),
+        )
+        .withColumn("day", _day(F.col("t")))
+        .checkpoint()
+    )
 
     wanted_keys = probes.select("dimension", "key").dropDuplicates()
     key_match = (F.col("w.dimension") == F.col("p.dimension")) & F.col("w.key").eqNullSafe(F.col("p.key"))
@@ -205,6 +219,7 @@ def answer_range_requests(requests: DataFrame, windows: DataFrame) -> DataFrame:
         .join(wanted_keys.alias("p"), key_match, "left_semi")
         .select("dimension", "key", "window_start", *TALLY_COLUMNS)
         .withColumn("day", _day(F.col("window_start")))
+        .checkpoint()
     )
 
     # Whole days before the probe's day: dense per-key running sums over daily totals.
@@ -225,13 +240,16 @@ def answer_range_requests(requests: DataFrame, windows: DataFrame) -> DataFrame:
             "dimension",
             "key",
             "day",
+            F.col("day").alias("last_day"),
             *[F.sum(c).over(running).alias(f"d_{c}") for c in TALLY_COLUMNS],
         )
     )
+    # A probe past a key's last day reads that last day's running sum.
+    last = before.groupBy("dimension", "key").agg(F.max("day").alias("last_day"))
     probe_span = probes.alias("p").join(
-        span.alias("s"), (F.col("p.dimension") == F.col("s.dimension")) & F.col("p.key").eqNullSafe(F.col("s.key")), "left"
+        last.alias("s"), (F.col("p.dimension") == F.col("s.dimension")) & F.col("p.key").eqNullSafe(F.col("s.key")), "left"
     ).select(
-        "p.request_id", "p.dimension", "p.key", "p.sign", "p.t", "p.day",
+        "p.request_id", "p.dimension", "p.key", "p.sign",
         F.least(F.col("p.day") - 1, F.col("s.last_day")).alias("lookup_day"),
     )
     prior = probe_span.alias("q").join(
@@ -247,14 +265,7 @@ def answer_range_requests(requests: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
     # The probe's own day: running sum over that day's windows, probes ordered after equal starts.
-    probe_days = probes.select("dimension", "key", "day").dropDuplicates()
-    day_match = (
-        (F.col("w.dimension") == F.col("p.dimension"))
-        & F.col("w.key").eqNullSafe(F.col("p.key"))
-        & (F.col("w.day") == F.col("p.day"))
-    )
-    day_wins = wins.alias("w").join(probe_days.alias("p"), day_match, "left_semi")
-    events = day_wins.select(
+    events = wins.select(
         "dimension", "key", "day",
         F.col("window_start").alias("t"),
         F.lit(0).alias("kind"),

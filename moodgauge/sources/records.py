@@ -22,14 +22,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodgauge.schemas import POST_FIELDS, RECORD_KEY
+from moodgauge.schemas import POST_FIELDS
 
 REASONS = ("null_record", "malformed", "wrong_type", "unknown_field", "missing_body")
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); landed repeats are exact copies, so any one is kept."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per (topic, partition, offset).
+
+    Landed repeats of a record are exact copies, so a whole-row ``distinct``
+    keeps one of each.  It groups on the row itself and holds no aggregate
+    buffer, so Spark plans a hash aggregate; de-duplicating on the three key
+    columns alone would carry the binary value through a ``first`` buffer,
+    which forces a sort of every record on both sides of the shuffle.
+    """
+    return records.distinct()
 
 
 def _field_type(fields: Column, name: str) -> Column:
