@@ -122,3 +122,20 @@ def test_record_stream_latest_skips_existing(spark, sf0001, scratch):
     got = record_stream.read_landed(spark, table)
     assert got.count() == recs.where("partition = 1").dropDuplicates(["topic", "partition", "offset"]).count()
     assert got.where("partition <> 1").count() == 0
+
+
+def test_window_table_range_reads_prune_dates(spark, scratch, capsys):
+    source, table, ck = f"{scratch}/in", f"{scratch}/windows", f"{scratch}/ck"
+    land(spark, [post(1, 0), post(2, 3 * 86400), post(3, 3 * 86400 + 5)], source)
+    window_job.labelled_window_job(spark, source, table, ck)
+    part = window_job.read_window_table(spark, table, T0 + dt.timedelta(days=2), T0 + dt.timedelta(days=4))
+    got = {(r["dimension"], r["key"], r["window_start"]): r["positive"] for r in part.collect()}
+    assert got == {
+        ("all", None, T0 + dt.timedelta(days=3)): 2,
+        ("user", "ann", T0 + dt.timedelta(days=3)): 2,
+        ("hashtag", "x", T0 + dt.timedelta(days=3)): 2,
+    }
+    capsys.readouterr()
+    window_job.read_window_updates(spark, table, T0 + dt.timedelta(days=2), T0 + dt.timedelta(days=4)).explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters" in plan and "window_date" in plan.split("PartitionFilters")[1].split("]")[0]
