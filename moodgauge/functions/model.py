@@ -40,7 +40,7 @@ def train_label_model(
     labelled: DataFrame,
     body: str = "body",
     sentiment: str = "sentiment",
-    max_iter: int = 100,
+    max_iter: int = 50,
     reg_param: float = 0.01,
 ) -> PipelineModel:
     """Fit a five-class classifier on posts whose label is one of the five exact classes.
