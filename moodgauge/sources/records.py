@@ -22,21 +22,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodgauge.schemas import POST_FIELDS
+from moodgauge.schemas import POST_FIELDS, RECORD_KEY
 
 REASONS = ("null_record", "malformed", "wrong_type", "unknown_field", "missing_body")
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset).
+    """One row per (topic, partition, offset); landed repeats are copies, so any one is kept.
 
-    Landed repeats of a record are exact copies, so a whole-row ``distinct``
-    keeps one of each.  It groups on the row itself and holds no aggregate
-    buffer, so Spark plans a hash aggregate; de-duplicating on the three key
-    columns alone would carry the binary value through a ``first`` buffer,
-    which forces a sort of every record on both sides of the shuffle.
+    De-duplicating on the key (not the whole row) also keeps the validation
+    that follows above the shuffle: it then runs spread over the shuffle
+    partitions, whatever the file layout of the input, instead of being
+    pushed down into the scan tasks.
     """
-    return records.distinct()
+    return records.dropDuplicates(RECORD_KEY)
 
 
 def _field_type(fields: Column, name: str) -> Column:

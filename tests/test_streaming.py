@@ -138,4 +138,18 @@ def test_window_table_range_reads_prune_dates(spark, scratch, capsys):
     capsys.readouterr()
     window_job.read_window_updates(spark, table, T0 + dt.timedelta(days=2), T0 + dt.timedelta(days=4)).explain()
     plan = capsys.readouterr().out
-    assert "PartitionFilters" in plan and "window_date" in plan.split("PartitionFilters")[1].split("]")[0]
+    assert "PartitionFilters" in plan and "window_month" in plan.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_retried_window_batch_replaces_its_own_output(spark, scratch):
+    table = f"{scratch}/windows"
+    rows = spark.createDataFrame(
+        [("all", None, T0, T0 + dt.timedelta(seconds=10), 1, 2, 3), ("user", "ann", T0, T0 + dt.timedelta(seconds=10), 0, 1, 0)],
+        "dimension string, key string, window_start timestamp, window_end timestamp, negative bigint, positive bigint, neutral bigint",
+    )
+    write = window_job.window_table_writer(spark, table)
+    write(rows, 7)
+    write(rows, 7)  # the same batch again, as after a crash before the checkpoint commit
+    updates = window_job.read_window_updates(spark, table)
+    assert updates.count() == 2
+    assert {r["batch_id"] for r in updates.collect()} == {7}
