@@ -33,8 +33,7 @@ def ingest_writer(spark: SparkSession, tweets_path: str, quarantine_path: str, o
         raise ValueError("on_error must be 'quarantine' or 'fail'")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        written = [read_committed(spark, tweets_path), read_committed(spark, quarantine_path)]
-        new = unseen_in_batch(batch, batch_id, written)
+        new = unseen_in_batch(spark, batch, batch_id, [tweets_path, quarantine_path])
         validated = with_validation(new).persist()
         try:
             if on_error == "fail":

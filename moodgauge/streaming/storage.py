@@ -34,9 +34,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The table at ``path``, or None when nothing has been written there yet."""
+def read_if_exists(spark: SparkSession, path: str, schema=None, base_path: str | None = None) -> DataFrame | None:
+    """The table at ``path`` (a folder or a glob), or None when nothing has been written there yet.
+
+    ``base_path`` keeps partition columns above a globbed sub-folder.
+    """
     reader = spark.read if schema is None else spark.read.schema(schema)
+    if base_path is not None:
+        reader = reader.option("basePath", base_path)
     try:
         return reader.parquet(path)
     except AnalysisException as err:
