@@ -27,7 +27,9 @@ from pyspark.sql.functions import pandas_udf
 from moodgauge.functions.polarity import LABELS
 from moodgauge.functions.scoring import TOKEN_PATTERN
 
-NUM_FEATURES = 1 << 18
+# Hashed feature space.  Each optimiser iteration aggregates one gradient of
+# classes x features per partition, so it is kept modest.
+NUM_FEATURES = 1 << 16
 
 
 def label_index(sentiment: Column) -> Column:
