@@ -1,4 +1,4 @@
-"""Compare a query's DataFrame with its DuckDB reference SQL over the same Parquet tables."""
+"""Compare a query's DataFrame with the DuckDB SQL that states its result, over the same Parquet tables."""
 
 from __future__ import annotations
 
