@@ -1,33 +1,55 @@
 """The continuous report: reprint the horizon report after every trigger of the window stream.
 
 The window stream's revisions arrive as a stream.  After each trigger the
-batch's revisions are appended to the window table, the table is read at its
-latest revision per window, and the day, month and year overall tallies and
-one author's day tally are computed from one clock reading (the newest
-window start seen so far), rendered as report lines, printed, and appended
-to a report table with the trigger's batch id.
+batch's revisions are appended to the window table (partitioned by month),
+the trailing year of the table is read at its latest revision per window,
+and the day, month and year overall tallies and one author's day tally are
+computed from one clock reading (the newest window start seen so far),
+rendered as report lines, printed, and appended to a report table with the
+trigger's batch id.  Each report reads one year of months, not the table's
+whole history.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgauge.functions.polarity import format_tally
+from moodgauge.functions.timing import YEAR
 from moodgauge.operators.window_table import latest_window_tallies
 from moodgauge.plans.trailing import horizon_report
 from moodgauge.schemas import WINDOW_UPDATE_SCHEMA
 from moodgauge.streaming.storage import commit_batch, read_committed, write_batch
+from moodgauge.streaming.window_job import utc_month
 
 
 def report_writer(spark: SparkSession, table_path: str, report_path: str, nick: str, echo: bool = True):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*WINDOW_UPDATE_SCHEMA.fieldNames()).withColumnRenamed("batch_id", "source_batch"), table_path, batch_id)
+        revisions = batch.select(*WINDOW_UPDATE_SCHEMA.fieldNames()).withColumnRenamed("batch_id", "source_batch")
+        rows = revisions.withColumn("window_month", utc_month(F.col("window_start")))
+        write_batch(rows.sortWithinPartitions("window_month", "window_start"), table_path, batch_id, partition_by=["window_month"])
         commit_batch(spark, table_path, batch_id)
-        revisions = read_committed(spark, table_path).drop("batch_id").withColumnRenamed("source_batch", "batch_id")
-        windows = latest_window_tallies(revisions)
-        report = horizon_report(windows, nick).select(
+        # The clock reading: the newest window start seen so far, from the
+        # previous reports and this batch (both small), never from the table.
+        newest = [batch.agg(F.max("window_start")).first()[0]]
+        earlier = read_committed(spark, report_path)
+        if earlier is not None:
+            newest.append(earlier.agg(F.max("as_of")).first()[0])
+        known = [t for t in newest if t is not None]
+        if not known:
+            return
+        as_of = max(known)
+        year_ago = as_of - dt.timedelta(days=YEAR)
+        stored = read_committed(spark, table_path).where(
+            (F.col("window_month") >= utc_month(F.lit(year_ago))) & (F.col("window_start") >= F.lit(year_ago))
+        )
+        windows = latest_window_tallies(stored.drop("batch_id").withColumnRenamed("source_batch", "batch_id"))
+        report = horizon_report(windows, nick, F.lit(as_of)).select(
             F.lit(batch_id).cast("bigint").alias("trigger"),
+            F.lit(as_of).cast("timestamp").alias("as_of"),
             "report",
             "negative",
             "positive",

@@ -153,3 +153,33 @@ def test_retried_window_batch_replaces_its_own_output(spark, scratch):
     updates = window_job.read_window_updates(spark, table)
     assert updates.count() == 2
     assert {r["batch_id"] for r in updates.collect()} == {7}
+
+
+def test_continuous_report_after_each_trigger(spark, scratch):
+    from moodgauge.schemas import WINDOW_UPDATE_SCHEMA
+    from moodgauge.streaming import report
+
+    source = f"{scratch}/in"
+
+    def rev(batch, dim, key, seconds, counts):
+        start = T0 + dt.timedelta(seconds=seconds)
+        return (batch, dim, key, start, start + dt.timedelta(seconds=10), *counts)
+
+    steps = [
+        [rev(1, "all", None, 0, (1, 0, 0)), rev(1, "user", "ann", 0, (1, 0, 0))],
+        [rev(2, "all", None, 0, (1, 2, 0)), rev(2, "all", None, 40 * 86400, (0, 0, 1))],
+    ]
+    for i, rows in enumerate(steps):
+        land(spark, rows, source, WINDOW_UPDATE_SCHEMA)
+        report.run_continuous_report(spark, source, f"{scratch}/w", f"{scratch}/r", f"{scratch}/ck", "ann", echo=False)
+    got = {(r["trigger"], r["report"]): r["text"] for r in report.read_reports(spark, f"{scratch}/r").collect()}
+    triggers = sorted({t for t, _ in got})
+    assert len(triggers) == 2
+    first, second = triggers
+    assert got[(first, "all_day")] == "Negative = 1 Positive = 0 Neutral = 0"
+    assert got[(first, "user_day")] == "Negative = 1 Positive = 0 Neutral = 0"
+    # the clock moved 40 days: the day and month no longer reach window 0, the year does
+    assert got[(second, "all_day")] == "Negative = 0 Positive = 0 Neutral = 1"
+    assert got[(second, "all_month")] == "Negative = 0 Positive = 0 Neutral = 1"
+    assert got[(second, "all_year")] == "Negative = 1 Positive = 2 Neutral = 1"
+    assert got[(second, "user_day")] == "Negative = 0 Positive = 0 Neutral = 0"
