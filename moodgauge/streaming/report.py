@@ -30,8 +30,10 @@ def report_writer(spark: SparkSession, table_path: str, report_path: str, nick:
     def write(batch: DataFrame, batch_id: int) -> None:
         revisions = batch.select(*WINDOW_UPDATE_SCHEMA.fieldNames()).withColumnRenamed("batch_id", "source_batch")
         rows = revisions.withColumn("window_month", utc_month(F.col("window_start")))
-        write_batch(rows.sortWithinPartitions("window_month", "window_start"), table_path, batch_id, partition_by=["window_month"])
-        commit_batch(spark, table_path, batch_id)
+        attempt = write_batch(
+            rows.sortWithinPartitions("window_month", "window_start"), table_path, batch_id, partition_by=["window_month"]
+        )
+        commit_batch(spark, table_path, batch_id, attempt)
         # The clock reading: the newest window start seen so far, from the
         # previous reports and this batch (both small), never from the table.
         newest = [batch.agg(F.max("window_start")).first()[0]]
@@ -56,8 +58,7 @@ def report_writer(spark: SparkSession, table_path: str, report_path: str, nick:
             "neutral",
             format_tally(F.col("negative"), F.col("positive"), F.col("neutral")).alias("text"),
         )
-        write_batch(report, report_path, batch_id)
-        commit_batch(spark, report_path, batch_id)
+        commit_batch(spark, report_path, batch_id, write_batch(report, report_path, batch_id))
         if echo:
             for row in read_committed(spark, report_path).where(F.col("trigger") == batch_id).orderBy("report").collect():
                 print(f"[trigger {batch_id}] {row['report']}: {row['text']}")

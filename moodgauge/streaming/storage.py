@@ -2,10 +2,11 @@
 
 Jobs write under the folder the session names in ``spark.checkpoint.dir``
 (shared storage on a cluster).  Each table written batch by batch keeps a
-small commit log, ``_commits``: a batch's rows are written first and its id
-is appended to the log afterwards, so readers that join on the log never see
-a half-written batch.  A retried batch overwrites its own folder and appends
-its id again, which readers de-duplicate.
+small commit log, ``_commits``: a batch attempt's rows are written to their
+own ``batch_id=N/attempt=A`` folder first, and (N, A) is appended to the log
+afterwards.  Readers take, per batch, the attempt committed last, so they
+never see a half-written batch, and a retried batch replaces the earlier
+attempt in one step when it commits.
 """
 
 from __future__ import annotations
@@ -50,33 +51,50 @@ def read_if_exists(spark: SparkSession, path: str, schema=None, base_path: str |
         raise
 
 
-def commit_batch(spark: SparkSession, table_path: str, batch_id: int) -> None:
-    """Record that ``batch_id``'s rows of the table are completely written."""
-    spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("append").parquet(
-        f"{table_path}/{COMMITS}"
-    )
+def new_attempt() -> str:
+    """A fresh attempt id (prefixed so partition discovery always reads it as text)."""
+    return "a" + uuid.uuid4().hex[:12]
+
+
+def commit_batch(spark: SparkSession, table_path: str, batch_id: int, attempt: str | None = None) -> None:
+    """Record that ``batch_id`` (in attempt ``attempt``) is completely written."""
+    spark.range(1).select(
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.lit(attempt).cast("string").alias("attempt"),
+        F.current_timestamp().alias("committed_at"),
+    ).write.mode("append").parquet(f"{table_path}/{COMMITS}")
 
 
 def committed_batches(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """Committed batches with the attempt committed last for each (one small row per batch)."""
     log = read_if_exists(spark, f"{table_path}/{COMMITS}")
-    return None if log is None else log.select("batch_id").distinct()
+    if log is None:
+        return None
+    return log.groupBy("batch_id").agg(F.max_by("attempt", "committed_at").alias("attempt"))
 
 
 def read_committed(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """Rows of a batch-partitioned table whose batch has committed (the log is tiny: one row per batch)."""
+    """Rows of a batch-partitioned table from each batch's committed attempt."""
     rows = read_if_exists(spark, table_path)
     log = committed_batches(spark, table_path)
     if rows is None or log is None:
         return None
-    return rows.join(F.broadcast(log), "batch_id", "left_semi")
+    if "attempt" in rows.columns:
+        return rows.join(F.broadcast(log), ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return rows.join(F.broadcast(log.select("batch_id")), "batch_id", "left_semi")
+
 
+def write_batch(df: DataFrame, table_path: str, batch_id: int, partition_by: list[str] | None = None) -> str:
+    """Write one micro-batch attempt's rows to ``table_path/batch_id=N/attempt=A``; returns A.
 
-def write_batch(df: DataFrame, table_path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows to ``table_path/batch_id=N``, replacing an earlier attempt of that batch."""
+    An earlier attempt's folder is left in place until this attempt commits.
+    """
+    attempt = new_attempt()
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table_path}/batch_id={batch_id}")
+    writer.parquet(f"{table_path}/batch_id={batch_id}/attempt={attempt}")
+    return attempt
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
