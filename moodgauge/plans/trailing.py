@@ -240,7 +240,6 @@ def answer_range_requests(requests: DataFrame, windows: DataFrame) -> DataFrame:
             "dimension",
             "key",
             "day",
-            F.col("day").alias("last_day"),
             *[F.sum(c).over(running).alias(f"d_{c}") for c in TALLY_COLUMNS],
         )
     )
