@@ -66,9 +66,29 @@ def with_validation(records: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
-def post_fields(v: Column) -> list[Column]:
-    """The four post fields as text: strings as decoded, numbers and booleans as written, NULL when null or missing."""
-    return [F.try_variant_get(v, f"$.{name}", "string").alias(name) for name in POST_FIELDS]
+# A JSON number as written, right after a quoted key and its colon.
+NUMBER_AFTER_KEY = r'"{name}"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+
+NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+
+
+def post_fields(v: Column, text: Column) -> list[Column]:
+    """The four post fields as text: strings as decoded, numbers and booleans as written, NULL when null or missing.
+
+    Parsing normalises numbers (1.50 reads back as 1.5, -0 as 0), so a numeric
+    field's text is taken from the raw value instead.  In a valid record
+    every field is a top-level key (nested values are rejected), and a
+    quoted key followed by a colon cannot occur inside a string, so the first
+    match is the field itself.
+    """
+    out = []
+    for name in POST_FIELDS:
+        kind = F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
+        numeric = kind.isin(*NUMBER_TYPES) | kind.startswith("DECIMAL")
+        written = F.regexp_extract(text, NUMBER_AFTER_KEY.format(name=name), 1)
+        value = F.when(numeric, written).otherwise(F.try_variant_get(v, f"$.{name}", "string"))
+        out.append(value.alias(name))
+    return out
 
 
 def decode_valid(validated: DataFrame) -> DataFrame:
@@ -77,7 +97,7 @@ def decode_valid(validated: DataFrame) -> DataFrame:
         "topic",
         "partition",
         "offset",
-        *post_fields(F.col("_v")),
+        *post_fields(F.col("_v"), F.col("value").cast("string")),
         F.col("timestamp").alias("event_time"),
     )
 
