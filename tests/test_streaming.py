@@ -183,3 +183,20 @@ def test_continuous_report_after_each_trigger(spark, scratch):
     assert got[(second, "all_month")] == "Negative = 0 Positive = 0 Neutral = 1"
     assert got[(second, "all_year")] == "Negative = 1 Positive = 2 Neutral = 1"
     assert got[(second, "user_day")] == "Negative = 0 Positive = 0 Neutral = 0"
+
+
+def test_compaction_keeps_answers_and_later_batches(spark, scratch):
+    source, table, ck = f"{scratch}/in", f"{scratch}/windows", f"{scratch}/ck"
+    land(spark, [post(1, -400 * 86400), post(2, 0), post(3, 1)], source)
+    window_job.labelled_window_job(spark, source, table, ck, watermark_seconds=500 * 86400)
+    before = overall(spark, table)
+    assert before == {-400 * 86400: 1, 0: 2}
+    cut = window_job.compact_window_table(spark, table, retention_days=366)
+    assert cut is not None
+    # the 400-day-old window is past the retention; the rest reads the same
+    assert overall(spark, table) == {0: 2}
+    land(spark, [post(4, 2), post(5, 20)], source)
+    window_job.labelled_window_job(spark, source, table, ck, watermark_seconds=500 * 86400)
+    assert overall(spark, table) == {0: 3, 20: 1}
+    # revisions up to the cut come only from the base now: one row per kept window (all, ann, #x)
+    assert window_job.read_window_updates(spark, table).where(F.col("batch_id") <= cut).count() == 3
