@@ -200,3 +200,23 @@ def test_compaction_keeps_answers_and_later_batches(spark, scratch):
     assert overall(spark, table) == {0: 3, 20: 1}
     # revisions up to the cut come only from the base now: one row per kept window (all, ann, #x)
     assert window_job.read_window_updates(spark, table).where(F.col("batch_id") <= cut).count() == 3
+
+
+def test_kafka_source_needs_its_connector(spark):
+    with pytest.raises(Exception) as err:
+        record_stream.read_record_stream(spark, source_format="kafka", bootstrap_servers="localhost:1", topic="posts")
+    assert "kafka" in str(err.value).lower()
+
+
+def test_window_job_takes_another_labeller_and_shows_changes(spark, sf0001, scratch, capsys):
+    def everything_positive(posts):
+        return posts.withColumn("sentiment", F.lit("POSITIVE"))
+
+    stream = record_stream.read_record_stream(spark, sf0001, path_glob="tweet_records.parquet")
+    window_job.records_window_job(
+        spark, stream, None, f"{scratch}/w", f"{scratch}/ck", labeller=everything_positive, show_changes=3
+    )
+    table = window_job.read_window_table(spark, f"{scratch}/w")
+    assert table.where("negative > 0 OR neutral > 0").count() == 0
+    assert table.count() > 0
+    assert "changed windows" in capsys.readouterr().out
