@@ -73,6 +73,20 @@ def train_label_model(
     return pipeline.fit(train)
 
 
+def load_or_train_label_model(labelled: DataFrame, model_path: str | None = None, **train_args) -> PipelineModel:
+    """The model saved at ``model_path``, or a newly fitted one (saved there when a path is given)."""
+    if model_path is not None:
+        try:
+            return PipelineModel.load(model_path)
+        except Exception as err:  # a missing path surfaces as a JVM error whose class varies by file system
+            if "does not exist" not in str(err) and "not found" not in str(err).lower():
+                raise
+    model = train_label_model(labelled, **train_args)
+    if model_path is not None:
+        model.write().overwrite().save(model_path)
+    return model
+
+
 def apply_label_model(model: PipelineModel, posts: DataFrame, body: str = "body", out: str = "sentiment") -> DataFrame:
     """Add ``out`` with the model's label of ``body``; an empty or NULL body is NEUTRAL."""
     scored = model.transform(posts.withColumn("_text", F.coalesce(F.col(body), F.lit(""))))

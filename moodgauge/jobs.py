@@ -303,15 +303,17 @@ def label_sentiment(spark: SparkSession, tables_dir: str, table_path: str | None
     return read_version(spark, root).select("topic", "partition", "offset", "id", "sentiment")
 
 
-def label_sentiment_model(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
+def label_sentiment_model(spark: SparkSession, tables_dir: str, model=None, model_path: str | None = None) -> DataFrame:
     """Label every valid distinct record with a trained five-class model instead of the lexicon.
 
-    Without a model, one is fitted on the stored upstream labels of
-    ``labelled_tweets`` (letter-run tokens, TF-IDF, multinomial logistic
-    regression) and then applied to the decoded records.
+    ``model`` is a fitted Spark ML pipeline.  Otherwise the model saved at
+    ``model_path`` is loaded; when there is none yet, one is fitted on the
+    stored upstream labels of ``labelled_tweets`` (letter-run tokens and
+    token pairs, hashed counts, multinomial logistic regression) and saved
+    there for the next run.
     """
     if model is None:
-        model = model_fn.train_label_model(_labelled(spark, tables_dir))
+        model = model_fn.load_or_train_label_model(_labelled(spark, tables_dir), model_path)
     posts = records.decode_tweets(_records(spark, tables_dir))
     return model_fn.apply_label_model(model, posts).select("topic", "partition", "offset", "id", "sentiment")
 

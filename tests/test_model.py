@@ -34,3 +34,15 @@ def test_pluggable_predictor_runs_in_arrow_batches(spark):
     got = [r["s"] for r in df.select(udf(F.col("body")).alias("s")).collect()]
     assert got == ["POSITIVE", "NEUTRAL", "NEUTRAL"]
     assert spark.range(1).select(label_index(F.lit("NEUTRAL"))).first()[0] == 2.0
+
+
+def test_model_is_saved_once_and_reused(spark, sf0001, scratch):
+    from moodgauge.functions.model import load_or_train_label_model
+
+    posts = spark.read.parquet(f"{sf0001}/labelled_tweets.parquet")
+    first = load_or_train_label_model(posts, f"{scratch}/model", max_iter=5)
+    again = load_or_train_label_model(posts.limit(0), f"{scratch}/model")
+    bodies = posts.select("body")
+    a = [r["sentiment"] for r in apply_label_model(first, bodies).collect()]
+    b = [r["sentiment"] for r in apply_label_model(again, bodies).collect()]
+    assert a == b
