@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgauge.llm import repeated_lines
+from moodgauge.llm import repeated_lines, source_mix, word_pieces
 from moodgauge.llm.common import read_table, sha256_hex
 
 
@@ -13,3 +13,24 @@ def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines shared by three documents or more go from all but one; a digest of what each document keeps."""
     cleaned = repeated_lines.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", sha256_hex(F.col("text")).alias("kept_sha256"))
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each document enters a training mix in which sources weigh 1, 2 and 3 in turn, as words taken."""
+    documents, taken = source_mix.queue_documents(read_table(spark, tables_dir, "documents"))
+    words = taken.groupBy(F.col("doc_id").alias("id")).agg(F.sum("size").alias("taken"))
+    return documents.join(words, F.col("doc_id") == F.col("id"), "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+    )
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of each document, with digests of its token ids and of the text they decode to."""
+    docs = read_table(spark, tables_dir, "documents")
+    encoded = docs.select("doc_id", word_pieces.token_ids(spark, F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        sha256_hex(F.array_join("ids", " ")).alias("ids_sha256"),
+        sha256_hex(word_pieces.decoded_text(spark, F.col("ids"))).alias("decoded_sha256"),
+    )
