@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgauge.llm import repeated_lines, source_mix, word_pieces
+from moodgauge.llm import exact_copies, repeated_lines, source_mix, word_pieces
 from moodgauge.llm.common import read_table, sha256_hex
 
 
@@ -18,7 +18,7 @@ def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document enters a training mix in which sources weigh 1, 2 and 3 in turn, as words taken."""
     documents, taken = source_mix.queue_documents(read_table(spark, tables_dir, "documents"))
-    words = taken.groupBy(F.col("doc_id").alias("id")).agg(F.sum("size").alias("taken"))
+    words = taken.groupBy(F.col("doc_id").alias("id")).agg(F.sum("words").alias("taken"))
     return documents.join(words, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
@@ -34,3 +34,8 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         sha256_hex(F.array_join("ids", " ")).alias("ids_sha256"),
         sha256_hex(word_pieces.decoded_text(spark, F.col("ids"))).alias("decoded_sha256"),
     )
+
+
+def dedup_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are copies of another but for white space, and which one of each group stays."""
+    return exact_copies.group_copies(read_table(spark, tables_dir, "documents"))

@@ -58,9 +58,10 @@ def queue_documents(
     """Sizes and targets of all documents, and the copies that the mix takes, in the order of the mix.
 
     The first result has doc_id, version, size, source, source_size and target for each row of docs. The second
-    has doc_id, version, size, pass (0 for the first time that a document is taken) and finish, its virtual
-    finish time from 0 to 1, sorted by that over all partitions. A source too small for its target is gone
-    through again, up to max_passes times. A copy is taken if at least half of it is due when the budget ends.
+    has doc_id, version, size, pass (0 for the first time that a document is taken), words and finish, its virtual
+    finish time, sorted by that over all partitions. The budget is spent at time 1. Of the document that a source
+    is serving then, words counts only what is due by that time; for all others it is the size. A source too
+    small for its target is gone through again, up to max_passes times.
 
     Only doc_id, source and text are read; other columns may have any name. Null and empty texts have size 0
     and are taken once. Null is a source of its own. Repeated rows are documents of their own; which of two
@@ -99,11 +100,13 @@ def queue_documents(
     )
     passes = F.sequence(F.lit(0), F.when(F.col("size") > 0, F.lit(max_passes - 1)).otherwise(F.lit(0)))
     reached = F.col("served") + F.col("pass") * F.col("source_size")
+    due = F.round(F.col("target") - reached + F.col("size")).cast("long")
     taken = (
         served.withColumn("pass", F.explode(passes))
-        .where((F.col("size") == 0) | (reached - F.col("size") / 2 <= F.col("target")))
+        .withColumn("words", F.least(F.col("size"), due))
+        .where((F.col("size") == 0) | (F.col("words") > 0))
         .withColumn("finish", F.when(F.col("target") > 0, reached / F.col("target")).otherwise(F.lit(0.0)))
-        .select("doc_id", "version", "size", "pass", "finish")
+        .select("doc_id", "version", "size", "pass", "words", "finish")
         .orderBy("finish", "doc_id", "version", "pass")
     )
     return rows.select("doc_id", "version", "size", "source", "source_size", "target"), taken
@@ -112,11 +115,13 @@ def queue_documents(
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_passes: int = 3) -> DataFrame:
     """The mixed documents with all their columns, in the order of the mix; one taken twice is there twice.
 
-    See queue_documents for the rules. Rows that repeat both doc_id and text come along with each other.
+    See queue_documents for the rules. Texts stay whole: of the last document that each source serves, the mix has
+    all if at least half is due, and else nothing. Rows that repeat both doc_id and text come along with each other.
     """
     _, taken = queue_documents(docs, weights, max_passes)
     queue = (
-        taken.groupBy(F.struct("doc_id", "version").alias("queued"), "pass")
+        taken.where(F.col("words") * 2 >= F.col("size"))
+        .groupBy(F.struct("doc_id", "version").alias("queued"), "pass")
         .agg(F.min("finish").alias("finish"))
         .select("queued", F.struct("finish", "queued", "pass").alias("turn"))
     )
