@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgauge.llm import exact_copies, repeated_lines, source_mix, word_pieces
+from moodgauge.llm import exact_copies, near_copies, repeated_lines, source_mix, word_pieces
 from moodgauge.llm.common import read_table, sha256_hex
 
 
@@ -39,3 +39,8 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are copies of another but for white space, and which one of each group stays."""
     return exact_copies.group_copies(read_table(spark, tables_dir, "documents"))
+
+
+def dedup_near(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their runs of four words, and which one of each group stays."""
+    return near_copies.group_near_copies(read_table(spark, tables_dir, "documents"), shingle_words=4, percent=80)
