@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgauge.llm import exact_copies, near_copies, repeated_lines, source_mix, word_pieces
+from moodgauge.llm import exact_copies, near_copies, repeated_lines, source_mix, web_archives, word_pieces
 from moodgauge.llm.common import read_table, sha256_hex
 
 
@@ -44,3 +44,9 @@ def dedup_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_near(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their runs of four words, and which one of each group stays."""
     return near_copies.group_near_copies(read_table(spark, tables_dir, "documents"), shingle_words=4, percent=80)
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What WARC archives of all pages hold: type, payload size and digest of each page's record."""
+    records = web_archives.archive_pages(read_table(spark, tables_dir, "pages"), with_html=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
