@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgauge.llm import exact_copies, near_copies, repeated_lines, source_mix, web_archives, word_pieces
+from moodgauge.llm import exact_copies, near_copies, repeated_lines, source_mix, text_quality, web_archives, word_pieces
 from moodgauge.llm.common import read_table, sha256_hex
 
 
@@ -50,3 +50,8 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What WARC archives of all pages hold: type, payload size and digest of each page's record."""
     records = web_archives.archive_pages(read_table(spark, tables_dir, "pages"), with_html=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from the labelled ones."""
+    return text_quality.score_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
