@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgauge.llm import exact_copies, near_copies, repeated_lines, source_mix, text_quality, web_archives, word_pieces
+from moodgauge.llm import exact_copies, near_copies, personal_data, repeated_lines, source_mix, text_quality, web_archives, word_pieces
 from moodgauge.llm.common import read_table, sha256_hex
 
 
@@ -55,3 +55,22 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is of good quality, learned from the labelled ones."""
     return text_quality.score_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mail and IP addresses, card, phone, bank and social security numbers in each document, with their places."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
+    base = ("email", "ip", "card", "phone")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, base),
+        sha256_hex(listed(F.filter("spans", lambda s: s["kind"].isin(*base)))).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
