@@ -238,3 +238,10 @@ def _links_beyond_stars(
         return _links_in_block(rows, percent)
 
     return pairs.join(sets, "id").groupBy("group", "x", "y").applyInPandas(compared, "a long, b long")
+
+
+def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """docs, with all their columns, without the documents that group_near_copies would not keep."""
+    copies = group_near_copies(docs, shingle_words, percent).where(~F.col("kept"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"))
+    return rows.join(copies.select(F.col("doc_id").alias("copy_id")), F.expr("row_id = copy_id"), "left_anti").select("row.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgauge.llm import exact_copies, near_copies, personal_data, repeated_lines, source_mix, text_quality, web_archives, word_pieces
+from moodgauge.llm import exact_copies, fingerprints, near_copies, personal_data, repeated_lines, source_mix, text_quality, web_archives, word_pieces
 from moodgauge.llm.common import read_table, sha256_hex
 
 
@@ -74,3 +74,18 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         sha256_hex(listed(F.filter("spans", lambda s: s["kind"].isin(*base)))).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited version, and how alike these and the next document are."""
+    compared = fingerprints.compare_with_edits(read_table(spark, tables_dir, "documents"))
+
+    def written(digest: str, sketch: str) -> Column:
+        return F.concat_ws(":", digest, F.array_join(sketch, ","))
+
+    return compared.select(
+        *("doc_id", "n_chars", "edited_sha256"),
+        written("digest", "sketch").alias("fingerprint"),
+        written("edited_digest", "edited_sketch").alias("edited_fingerprint"),
+        *("near_edited", "near_next"),
+    )

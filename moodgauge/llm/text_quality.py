@@ -203,3 +203,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHO
     scored = docs.select("doc_id", quality_score(docs, train(docs, labels)).alias("score"))
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def drop_poor_texts(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """docs, with all their columns, without the documents that score below the threshold."""
+    return docs.where(quality_score(docs, train(docs, labels)) >= threshold)
