@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgauge.llm import exact_copies, fingerprints, near_copies, personal_data, repeated_lines, source_mix, text_quality, web_archives, word_pieces
+from moodgauge.llm import exact_copies, fingerprints, main_text, near_copies, personal_data, repeated_lines, source_mix, text_quality, web_archives, word_pieces
 from moodgauge.llm.common import read_table, sha256_hex
 
 
@@ -89,3 +89,9 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         written("edited_digest", "edited_sketch").alias("edited_fingerprint"),
         *("near_edited", "near_next"),
     )
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of each web page, without menus, adverts, comments and the like."""
+    extracted = main_text.extract_main_text(read_table(spark, tables_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodgauge.llm.optimiser import Adam
+
 #: Bytes of UTF-8 in a passage; the last one of a text may be shorter.
 PASSAGE_BYTES = 400
 #: Texts are measured in portions of about this many bytes.
@@ -122,19 +124,13 @@ class PassageAttention:
         self.mean, self.spread = every.mean(0), every.std(0) + 0.01
         bags = [(bag - self.mean) / self.spread for bag in bags]
         self.p["base"][0] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-        draw, step = np.random.default_rng(3), 0
-        first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
+        draw, adam = np.random.default_rng(3), Adam(self.p)
         for epoch in range(epochs):
             order = draw.permutation(len(bags))
             for at in range(0, len(bags), batch):
-                chosen, step = order[at : at + batch], step + 1
+                chosen = order[at : at + batch]
                 x, counts = np.concatenate([bags[i] for i in chosen]), np.array([len(bags[i]) for i in chosen])
-                for name, slope in self._gradients(x, counts, labels[chosen]).items():
-                    slope = slope + 1e-4 * self.p[name]
-                    first[name] += 0.1 * (slope - first[name])
-                    second[name] += 0.001 * (slope**2 - second[name])
-                    pace = 0.005 * (1 - epoch / epochs) / (1 - 0.9**step)
-                    self.p[name] -= pace * first[name] / (np.sqrt(second[name] / (1 - 0.999**step)) + 1e-8)
+                adam.apply(self._gradients(x, counts, labels[chosen]), 0.005 * (1 - epoch / epochs))
         return self
 
     def score(self, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
