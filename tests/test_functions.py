@@ -5,6 +5,7 @@ from moodgauge.functions.hashtags import first_hashtag
 from moodgauge.functions.polarity import format_tally, polarity
 from moodgauge.functions.scoring import label_posts, tokens
 from moodgauge.functions.timing import trailing_start, window_start
+from moodgauge.streaming.window_job import label_stream
 
 # (body, expected tag): the hashtag grammar's edge cases.
 HASHTAG_CASES = [
@@ -90,15 +91,31 @@ SCORER_CASES = [
 ]
 
 
-@pytest.mark.parametrize("inline_limit", [50_000, 3])
-def test_lexicon_scorer(spark, lexicon, inline_limit):
+def test_lexicon_scorer(spark, lexicon):
     df = spark.createDataFrame(SCORER_CASES, "body string, expected string")
-    got = label_posts(df, lexicon, max_inline_terms=inline_limit).collect()
+    got = label_posts(df, lexicon).collect()
     assert len(got) == len(SCORER_CASES)
     for row in got:
         assert row["sentiment"] == row["expected"], row["body"]
 
 
+def test_large_lexicon_scores_in_batch_and_stream(spark, lexicon, scratch):
+    """60,000 made-up words more, over 40 weights, beside the small lexicon."""
+    letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    more = spark.range(60_000).select(
+        F.concat(F.lit("zz"), letters).alias("term"), (F.col("id") % 40 - 20).cast("int").alias("weight"), F.lit("word").alias("kind")
+    )
+    large = lexicon.unionByName(more)
+    cases = [*SCORER_CASES, ("zzbj", "NEGATIVE"), ("zzba not zzcb", "VERY_NEGATIVE"), ("zzdj", "VERY_POSITIVE")]
+    df = spark.createDataFrame(cases, "body string, expected string")
+    assert label_posts(df, large).where("sentiment <> expected").isEmpty()
+    df.write.parquet(f"{scratch}/posts")
+    posts = spark.readStream.schema(df.schema).parquet(f"{scratch}/posts")
+    query = label_stream(posts, large).writeStream.format("memory").queryName("scored").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("scored").where("sentiment = expected").count() == len(cases)
+
+
 def test_scorer_ignores_case_and_separators(spark, lexicon):
     bodies = ["Love it not bad", "LOVE   it ,, NOT ... bad", "love\tit\nnot-bad"]
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
