@@ -12,9 +12,8 @@ rejected with exactly one reason, the first that applies:
 ``unknown_field`` a field name other than the four
 ``missing_body``  body absent or null
 
-The value is parsed once into a VARIANT (``try_parse_json``), and every check
-is a native expression over it, so validation is a single projection inside
-whole-stage code generation.
+The value is parsed into a VARIANT (``try_parse_json``), and every check is a
+native expression over it, so validation is a single projection.
 """
 
 from __future__ import annotations
@@ -43,11 +42,23 @@ def _field_type(fields: Column, name: str) -> Column:
     return F.schema_of_variant(F.try_element_at(fields, F.lit(name)))
 
 
+def strict_json(text: Column) -> Column:
+    """The parsed JSON value of ``text``, or NULL unless it is one complete value and nothing else.
+
+    The parser ignores whatever follows a complete value, so the text is
+    parsed as the only element of an array.  Only a bracket in the text could
+    close that array early; such a text must also parse as a field of an object.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    within = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(alone & (~F.contains(text, F.lit("]")) | within), F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def with_validation(records: DataFrame) -> DataFrame:
     """Add ``_v`` (the parsed value) and ``reason`` (NULL for a valid record)."""
     text = F.col("value").cast("string")
-    parsed = F.try_parse_json(text)
-    df = records.withColumn("_v", F.when(F.is_valid_utf8(text), parsed))
+    df = records.withColumn("_v", F.when(F.is_valid_utf8(text), strict_json(text)))
     v = F.col("_v")
     top = F.schema_of_variant(v)
     fields = F.try_variant_get(v, "$", "map<string,variant>")
@@ -69,6 +80,11 @@ def with_validation(records: DataFrame) -> DataFrame:
 # A JSON number as written, right after a quoted key and its colon.
 NUMBER_AFTER_KEY = r'"{name}"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
 
+
+def _key_pattern(name: str) -> str:
+    """Pattern of a field name in which any letter may be written as its unicode escape."""
+    return "".join(rf"(?:{letter}|\\u00(?i:{ord(letter):02x}))" for letter in name)
+
 NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
@@ -85,7 +101,7 @@ def post_fields(v: Column, text: Column) -> list[Column]:
     for name in POST_FIELDS:
         kind = F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
         numeric = kind.isin(*NUMBER_TYPES) | kind.startswith("DECIMAL")
-        written = F.regexp_extract(text, NUMBER_AFTER_KEY.format(name=name), 1)
+        written = F.regexp_extract(text, NUMBER_AFTER_KEY.replace("{name}", _key_pattern(name)), 1)
         value = F.when(numeric, written).otherwise(F.try_variant_get(v, f"$.{name}", "string"))
         out.append(value.alias(name))
     return out
