@@ -31,6 +31,15 @@ def window_start(ts: Column, seconds: int = WINDOW_SECONDS) -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(size)))
 
 
+def greatest_time(df, column: str) -> Column:
+    """The greatest timestamp of a column as a literal; NULL for an empty table.
+
+    It is read as microseconds, since a Python datetime without a zone is
+    ambiguous in the hour that repeats when clocks go back.
+    """
+    return F.timestamp_micros(F.lit(df.agg(F.max(F.unix_micros(column))).first()[0]).cast("bigint"))
+
+
 def shift_seconds(ts: Column, seconds) -> Column:
     """``ts`` moved by a whole number of seconds (a column or an int), exactly."""
     step = seconds if isinstance(seconds, Column) else F.lit(seconds)

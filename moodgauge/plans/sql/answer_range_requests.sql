@@ -20,7 +20,7 @@ m AS (
   CAST(coalesce(sum(neutral), 0) AS BIGINT) AS neutral
   FROM s JOIN latest l
     ON s.status = 'ok' AND l.dimension = s.dim
-   AND (s.dim = 'all' OR l.key IS NOT DISTINCT FROM s.key)
+   AND (s.dim = 'all' OR l.key = s.key)
    AND epoch_us(l.window_start) BETWEEN epoch_us(s.as_of) - s.days * 86400000000 AND epoch_us(s.as_of)
   GROUP BY s.request_id
 )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodgauge.functions.polarity import format_tally, sum_tallies
-from moodgauge.functions.timing import DAY, MICROS, MONTH, ROUTES, YEAR, in_trailing_range, trailing_start
+from moodgauge.functions.timing import DAY, MICROS, MONTH, ROUTES, YEAR, greatest_time, in_trailing_range, trailing_start
 from moodgauge.schemas import ALL, HASHTAG, TALLY_COLUMNS, USER
 
 
@@ -28,7 +28,7 @@ def newest_window_start(windows: DataFrame) -> Column:
     the same reading and both range bounds reach the Parquet scan as
     literals.  Only that one value reaches the driver.
     """
-    return F.lit(windows.agg(F.max("window_start")).first()[0]).cast("timestamp")
+    return greatest_time(windows, "window_start")
 
 
 def _as_of(windows: DataFrame, as_of) -> Column:
@@ -194,7 +194,8 @@ def answer_range_requests(requests: DataFrame, windows: DataFrame) -> DataFrame:
         F.when(dimension == ALL, F.lit(None).cast("string")).otherwise(F.col("key")).alias("_key"),
         days.alias("_days"),
     ).checkpoint()
-    ok = reqs.where(F.col("status") == "ok")
+    # A hashtag question without a tag asks for no tag: the untagged bucket never answers it.
+    ok = reqs.where((F.col("status") == "ok") & ((F.col("_dim") == ALL) | F.col("_key").isNotNull()))
     lo = F.timestamp_micros(F.unix_micros(trailing_start(F.col("as_of"), F.col("_days"))) - F.lit(1))
     probes = (
         ok.select(

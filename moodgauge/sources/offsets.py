@@ -82,13 +82,12 @@ def resume_positions(records: DataFrame, offsets: DataFrame, group_id: str) -> D
 def resume_from_committed_offsets(records: DataFrame, offsets: DataFrame, group_id: str) -> DataFrame:
     """Records a restart of ``group_id`` would read: each distinct record at or after its partition's commit.
 
-    The positions table has one row per partition, so the join ships it to
-    the records (a broadcast once adaptive execution has measured it) and
-    the records are not shuffled for the join.
+    The positions are broadcast: there is one row per topic partition, however
+    many records there are, so a hot partition's records stay where they are.
     """
     starts = resume_positions(records, offsets, group_id)
     return (
-        records.join(starts, ["topic", "partition"], "inner")
+        records.join(F.broadcast(starts), ["topic", "partition"], "inner")
         .where(F.col("offset") >= F.col("start_offset"))
         .select("topic", "partition", "offset", "timestamp")
         .dropDuplicates(RECORD_KEY)

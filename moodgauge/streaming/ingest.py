@@ -3,9 +3,10 @@
 Each micro-batch is de-duplicated against itself and against the records
 earlier batches wrote to either table (an anti-join over the offset blocks
 the batch touches), validated once, and split: valid posts to the tweets
-table, rejects with their reason to the quarantine table.  Both writes
-replace only this batch's partitions, and the batch commits after both, so
-a stop, restart or retry neither loses nor repeats a record.
+table, rejects with their reason to the quarantine table.  Each table commits
+a batch once it is written.  A retry writes only the table that had not
+committed and never touches committed rows, so a stop, restart or retry
+neither loses nor repeats a record.
 
 ``on_error="fail"`` stops the job at the first batch holding a rejected
 record, before anything of that batch is written.
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from moodgauge.schemas import POST_COLUMNS, RECORD_KEY
 from moodgauge.sources.records import decode_valid, rejects, with_validation
 from moodgauge.streaming.record_stream import unseen_in_batch, with_offset_block, write_records_batch
-from moodgauge.streaming.storage import commit_batch, read_committed
+from moodgauge.streaming.storage import commit_batch, committed_batches, read_committed
 
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "value", "event_time", "reason"]
 
@@ -28,6 +29,11 @@ class RejectedRecord(RuntimeError):
     """Raised in strict mode when a batch holds a record that fails validation."""
 
 
+def _is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
+    log = committed_batches(spark, path)
+    return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
+
+
 def ingest_writer(spark: SparkSession, tweets_path: str, quarantine_path: str, on_error: str = "quarantine"):
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
@@ -43,10 +49,10 @@ def ingest_writer(spark: SparkSession, tweets_path: str, quarantine_path: str, o
                     raise RejectedRecord(
                         f"record {r['topic']}/{r['partition']}/{r['offset']} rejected: {r['reason']} (batch {batch_id})"
                     )
-            write_records_batch(with_offset_block(decode_valid(validated)), tweets_path, batch_id)
-            write_records_batch(with_offset_block(rejects(validated)), quarantine_path, batch_id)
-            commit_batch(spark, tweets_path, batch_id)
-            commit_batch(spark, quarantine_path, batch_id)
+            for rows, path in ((decode_valid(validated), tweets_path), (rejects(validated), quarantine_path)):
+                if not _is_committed(spark, path, batch_id):
+                    write_records_batch(with_offset_block(rows), path, batch_id)
+                    commit_batch(spark, path, batch_id)
         finally:
             validated.unpersist()
 

@@ -12,13 +12,11 @@ whole history.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgauge.functions.polarity import format_tally
-from moodgauge.functions.timing import YEAR
+from moodgauge.functions.timing import YEAR, trailing_start
 from moodgauge.operators.window_table import latest_window_tallies
 from moodgauge.plans.trailing import horizon_report
 from moodgauge.schemas import WINDOW_UPDATE_SCHEMA
@@ -36,22 +34,22 @@ def report_writer(spark: SparkSession, table_path: str, report_path: str, nick:
         commit_batch(spark, table_path, batch_id, attempt)
         # The clock reading: the newest window start seen so far, from the
         # previous reports and this batch (both small), never from the table.
-        newest = [batch.agg(F.max("window_start")).first()[0]]
+        newest = [batch.agg(F.max(F.unix_micros("window_start"))).first()[0]]
         earlier = read_committed(spark, report_path)
         if earlier is not None:
-            newest.append(earlier.agg(F.max("as_of")).first()[0])
+            newest.append(earlier.agg(F.max(F.unix_micros("as_of"))).first()[0])
         known = [t for t in newest if t is not None]
         if not known:
             return
-        as_of = max(known)
-        year_ago = as_of - dt.timedelta(days=YEAR)
+        as_of = F.timestamp_micros(F.lit(max(known)).cast("bigint"))
+        year_ago = trailing_start(as_of, YEAR)
         stored = read_committed(spark, table_path).where(
-            (F.col("window_month") >= utc_month(F.lit(year_ago))) & (F.col("window_start") >= F.lit(year_ago))
+            (F.col("window_month") >= utc_month(year_ago)) & (F.col("window_start") >= year_ago)
         )
         windows = latest_window_tallies(stored.drop("batch_id").withColumnRenamed("source_batch", "batch_id"))
-        report = horizon_report(windows, nick, F.lit(as_of)).select(
+        report = horizon_report(windows, nick, as_of).select(
             F.lit(batch_id).cast("bigint").alias("trigger"),
-            F.lit(as_of).cast("timestamp").alias("as_of"),
+            as_of.alias("as_of"),
             "report",
             "negative",
             "positive",

@@ -80,8 +80,8 @@ def read_committed(spark: SparkSession, table_path: str) -> DataFrame | None:
     if rows is None or log is None:
         return None
     if "attempt" in rows.columns:
-        return rows.join(F.broadcast(log), ["batch_id", "attempt"], "left_semi").drop("attempt")
-    return rows.join(F.broadcast(log.select("batch_id")), "batch_id", "left_semi")
+        return rows.join(log, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return rows.join(log.select("batch_id"), "batch_id", "left_semi")
 
 
 def write_batch(df: DataFrame, table_path: str, batch_id: int, partition_by: list[str] | None = None) -> str:

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import Window
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from moodgauge.operators.tallies import window_table
 from moodgauge.schemas import LABELLED_SCHEMA, RECORD_SCHEMA
 from moodgauge.functions.scoring import label_posts
-from moodgauge.sources.records import decode_tweets
+from moodgauge.sources.records import decode_tweets, reject_bad_tweets
 from moodgauge.streaming import ingest, record_stream, window_job
 
 T0 = dt.datetime(2024, 1, 31)
@@ -124,6 +125,40 @@ def test_record_stream_latest_skips_existing(spark, sf0001, scratch):
     assert got.where("partition <> 1").count() == 0
 
 
+def test_record_stream_latest_on_an_empty_folder_delivers_what_lands_later(spark, sf0001, scratch):
+    table, ck = f"{scratch}/r", f"{scratch}/ck"
+    recs = spark.read.schema(RECORD_SCHEMA).parquet(f"{sf0001}/tweet_records.parquet").limit(13)
+    os.makedirs(f"{scratch}/empty")
+    record_stream.land_records(
+        spark, record_stream.read_record_stream(spark, f"{scratch}/empty"), table, ck, skip_existing=True
+    )
+    recs.write.mode("append").parquet(f"{scratch}/empty")
+    record_stream.land_records(
+        spark, record_stream.read_record_stream(spark, f"{scratch}/empty"), table, ck, skip_existing=True
+    )
+    assert record_stream.read_landed(spark, table).count() == recs.dropDuplicates(["topic", "partition", "offset"]).count()
+
+
+def test_retry_between_the_two_ingest_tables_keeps_every_record_once(spark, sf0001, scratch, monkeypatch):
+    recs = spark.read.schema(RECORD_SCHEMA).parquet(f"{sf0001}/tweet_records.parquet")
+    tweets, quarantine = f"{scratch}/tweets", f"{scratch}/quarantine"
+    write = ingest.ingest_writer(spark, tweets, quarantine)
+    real = ingest.write_records_batch
+
+    def stop_at_quarantine(rows, path, batch_id):
+        if path == quarantine:
+            raise KeyboardInterrupt
+        real(rows, path, batch_id)
+
+    monkeypatch.setattr(ingest, "write_records_batch", stop_at_quarantine)
+    with pytest.raises(KeyboardInterrupt):
+        write(recs, 0)
+    monkeypatch.setattr(ingest, "write_records_batch", real)
+    write(recs, 0)
+    assert ingest.read_tweets(spark, tweets).count() == decode_tweets(recs).count()
+    assert ingest.read_quarantine(spark, quarantine).count() == reject_bad_tweets(recs).count()
+
+
 def test_window_table_range_reads_prune_dates(spark, scratch, capsys):
     source, table, ck = f"{scratch}/in", f"{scratch}/windows", f"{scratch}/ck"
     land(spark, [post(1, 0), post(2, 3 * 86400), post(3, 3 * 86400 + 5)], source)
