@@ -2,10 +2,9 @@
 
 Two ways in:
 
-* ``train_label_model`` fits a Spark ML pipeline (letter-run tokens and
-  token pairs, hashed term counts, L2-regularised multinomial logistic
-  regression) on posts that already carry labels, such as the stored
-  upstream labels.  Training and scoring
+* ``train_label_model`` fits a Spark ML pipeline (letter-run tokens,
+  negated words apart, hashed term counts, multinomial logistic regression
+  with few non-zero weights) on posts that people have rated.  Training and scoring
   are distributed Spark ML stages; nothing leaves the executors.
 * ``model_label_udf`` wraps any Python predictor (an ONNX session, a
   tokenizer plus classifier, ...) in an iterator pandas UDF: the model is
@@ -19,7 +18,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -31,6 +30,12 @@ from moodgauge.functions.scoring import TOKEN_PATTERN
 # classes x features per partition, so it is kept modest.
 NUM_FEATURES = 1 << 16
 
+# Words that flip the one after them.
+NEGATORS = ("not", "no", "never", "without", "hardly")
+NEGATED_TERMS = (
+    f"transform(_tokens, (word, at) -> if(get(_tokens, at - 1) IN {NEGATORS}, concat('not ', word), word))"
+)
+
 
 def label_index(sentiment: Column) -> Column:
     """0..4 for the five exact labels, NULL for anything else."""
@@ -42,21 +47,25 @@ def train_label_model(
     labelled: DataFrame,
     body: str = "body",
     sentiment: str = "sentiment",
-    max_iter: int = 50,
-    reg_param: float = 0.01,
+    max_iter: int = 60,
+    reg_param: float = 0.003,
+    max_posts: int = 1_000_000,
 ) -> PipelineModel:
     """Fit a five-class classifier on posts whose label is one of the five exact classes.
 
-    Token pairs let the model see a negator next to the word it flips.
+    A word right after a negator is a term of its own.  Most words say
+    nothing about the label, so the penalty drives their weights to zero.  Of
+    more than ``max_posts`` posts, about that many are drawn by a hash of the body.
     """
-    train = labelled.where(F.col(body).isNotNull()).select(
+    share = min(1.0, max_posts / max(1, labelled.count()))
+    drawn = F.pmod(F.xxhash64(body), F.lit(1_000_000)) < int(share * 1_000_000)
+    train = labelled.where(drawn).where(F.col(body).isNotNull()).select(
         F.col(body).alias("_text"), label_index(F.col(sentiment)).alias("_label")
     ).where(F.col("_label").isNotNull())
     pipeline = Pipeline(
         stages=[
             RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=TOKEN_PATTERN, gaps=False, toLowercase=True),
-            NGram(n=2, inputCol="_tokens", outputCol="_pairs"),
-            SQLTransformer(statement="SELECT *, concat(_tokens, _pairs) AS _terms FROM __THIS__"),
+            SQLTransformer(statement=f"SELECT *, {NEGATED_TERMS} AS _terms FROM __THIS__"),
             HashingTF(inputCol="_terms", outputCol="_features", numFeatures=NUM_FEATURES),
             LogisticRegression(
                 featuresCol="_features",
@@ -67,17 +76,24 @@ def train_label_model(
                 family="multinomial",
                 maxIter=max_iter,
                 regParam=reg_param,
+                elasticNetParam=1.0,
+                standardization=False,
             ),
         ]
     )
     return pipeline.fit(train)
 
 
+def load_label_model(model_path: str) -> PipelineModel:
+    """A saved model scorer."""
+    return PipelineModel.load(model_path)
+
+
 def load_or_train_label_model(labelled: DataFrame, model_path: str | None = None, **train_args) -> PipelineModel:
     """The model saved at ``model_path``, or a newly fitted one (saved there when a path is given)."""
     if model_path is not None:
         try:
-            return PipelineModel.load(model_path)
+            return load_label_model(model_path)
         except Exception as err:  # a missing path surfaces as a JVM error whose class varies by file system
             if "does not exist" not in str(err) and "not found" not in str(err).lower():
                 raise

@@ -3,7 +3,7 @@
 Every function takes ``(spark, tables_dir)`` plus optional parameters with
 data-derived defaults, so each can run as is over a folder holding
 ``tweet_records``, ``labelled_tweets``, ``window_updates``, ``lexicon``,
-``range_requests`` and ``consumer_offsets`` as Parquet.  Jobs that write
+``range_requests``, ``consumer_offsets`` and ``rated_posts`` as Parquet.  Jobs that write
 (window tables, exports, compactions, streams) write under a fresh folder
 inside the session's ``spark.checkpoint.dir`` and return what they wrote,
 read back.
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from moodgauge.functions import model as model_fn
 from moodgauge.functions.hashtags import first_hashtag as first_hashtag_of
 from moodgauge.functions.polarity import polarity
-from moodgauge.functions.scoring import label_posts
-from moodgauge.functions.timing import DAY, MICROS, WINDOW_SECONDS, trailing_start, window_start
-from moodgauge.operators import keying, tallies
+from moodgauge.functions.scoring import label_posts, suggest_terms
+from moodgauge.functions.timing import DAY, MICROS, WINDOW_SECONDS, greatest_time, trailing_start, window_start
+from moodgauge.operators import day_table, keying, tallies
 from moodgauge.operators import window_table as wt
 from moodgauge.plans import trailing
-from moodgauge.schemas import POST_COLUMNS, WINDOW_COLUMNS
+from moodgauge.schemas import POST_COLUMNS, TALLY_COLUMNS, WINDOW_COLUMNS
 from moodgauge.sources import offsets, records
 from moodgauge.sources import tables as tb
 from moodgauge.sources.json_export import encode_labelled_json as encode_labelled, write_json_values
@@ -99,8 +99,7 @@ def windows_as_of_batch(spark: SparkSession, tables_dir: str, batch=None) -> Dat
 def upsert_window_table(spark: SparkSession, tables_dir: str, cut=None, table_path: str | None = None) -> DataFrame:
     """Compact revisions up to ``cut``, store that, merge the later revisions in as the next version.
 
-    The merged version is written twice, the second time from the same new
-    rows, to show a replayed batch leaves the table unchanged.
+    Merging the same revisions again would leave the table unchanged.
     """
     updates = _updates(spark, tables_dir)
     if cut is None:
@@ -108,9 +107,7 @@ def upsert_window_table(spark: SparkSession, tables_dir: str, cut=None, table_pa
     root = table_path or new_run_dir(spark, "upsert-window-table")
     write_version(spark, root, wt.latest_window_tallies(updates.where(F.col("batch_id") <= cut)))
     new_rows = updates.where(F.col("batch_id") > cut)
-    for _ in range(2):
-        merged = wt.upsert_windows(read_version(spark, root), new_rows)
-        write_version(spark, root, merged)
+    write_version(spark, root, wt.upsert_windows(read_version(spark, root), new_rows))
     return read_version(spark, root).select(*wt.REVISION_COLUMNS)
 
 
@@ -129,6 +126,30 @@ def check_window_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wt.check_window_table(_updates(spark, tables_dir))
 
 
+def top_hashtags_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's ten most posted hashtags."""
+    return day_table.top_hashtags_by_day(_windows(spark, tables_dir))
+
+
+def roll_up_days(spark: SparkSession, tables_dir: str, cut=None, table_path: str | None = None) -> DataFrame:
+    """Build the day table from revisions up to ``cut``, then correct it with the later ones.
+
+    The windows behind the day table are stored beside it, so that a revision
+    replaces what its window counted before.
+    """
+    updates = _updates(spark, tables_dir)
+    cut = middle_batch(updates) if cut is None else F.lit(cut)
+    root = table_path or new_run_dir(spark, "day-table")
+    write_version(spark, f"{root}/windows", wt.latest_window_tallies(updates.where(F.col("batch_id") <= cut)))
+    windows = read_version(spark, f"{root}/windows")
+    write_version(spark, f"{root}/days", day_table.day_tallies(windows))
+    new_rows = updates.where(F.col("batch_id") > cut)
+    changes = day_table.day_changes(windows, new_rows)
+    write_version(spark, f"{root}/days", day_table.apply_day_changes(read_version(spark, f"{root}/days"), changes))
+    write_version(spark, f"{root}/windows", wt.upsert_windows(windows, new_rows))
+    return read_version(spark, f"{root}/days").select(*day_table.DAY_KEY, *TALLY_COLUMNS, "windows")
+
+
 def merge_tallies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wt.merge_tallies(_windows(spark, tables_dir))
 
@@ -303,21 +324,39 @@ def label_sentiment(spark: SparkSession, tables_dir: str, table_path: str | None
     return read_version(spark, root).select("topic", "partition", "offset", "id", "sentiment")
 
 
+def _rated_for_training(spark, d):
+    """Posts rated by people, without every fifth, which is held out to judge the scorer."""
+    return tb.read_table(spark, d, tb.RATED_POSTS).where(F.col("post_id") % 5 != 0)
+
+
+def train_sentiment_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train the model scorer on rated posts, save it, load it afresh and label the held-out posts."""
+    path = model_path or f"{new_run_dir(spark, 'sentiment-model')}/model"
+    model_fn.train_label_model(_rated_for_training(spark, tables_dir)).write().overwrite().save(path)
+    held_out = tb.read_table(spark, tables_dir, tb.RATED_POSTS).where(F.col("post_id") % 5 == 0)
+    posts = held_out.select("post_id", "body", F.col("sentiment").alias("rated"))
+    labelled = model_fn.apply_label_model(model_fn.load_label_model(path), posts, out="predicted")
+    return labelled.select("post_id", "rated", "predicted")
+
+
 def label_sentiment_model(spark: SparkSession, tables_dir: str, model=None, model_path: str | None = None) -> DataFrame:
     """Label every valid distinct record with a trained five-class model instead of the lexicon.
 
     ``model`` is a fitted Spark ML pipeline.  Otherwise the model saved at
     ``model_path`` is loaded; when there is none yet, one is fitted on the
-    stored upstream labels of ``labelled_tweets`` (letter-run tokens and
-    token pairs, hashed counts, multinomial logistic regression) and saved
-    there for the next run.
+    posts rated by people (see train_sentiment_model) and saved there.
     """
     if model is None:
-        model = model_fn.load_or_train_label_model(_labelled(spark, tables_dir), model_path)
+        model = model_fn.load_or_train_label_model(_rated_for_training(spark, tables_dir), model_path)
     posts = records.decode_tweets(_records(spark, tables_dir))
     return model_fn.apply_label_model(model, posts).select("topic", "partition", "offset", "id", "sentiment")
 
 
+def suggest_lexicon_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words the lexicon lacks and how people rated the posts that use them."""
+    return suggest_terms(tb.read_table(spark, tables_dir, tb.RATED_POSTS), _lexicon(spark, tables_dir))
+
+
 def rebuild_windows_from_records(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Batch rebuild of the whole window table from landed records, replacing the table as one new version."""
     root = table_path or new_run_dir(spark, "rebuilt-window-table")
@@ -334,9 +373,7 @@ def records_last_day(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
     read, de-duplicated, decoded and scored.
     """
     recs = _records(spark, tables_dir)
-    if as_of is None:
-        as_of = recs.agg(F.max("timestamp")).first()[0]
-    t = F.lit(as_of).cast("timestamp")
+    t = greatest_time(recs, "timestamp") if as_of is None else F.lit(as_of).cast("timestamp")
     lo = trailing_start(t, DAY)
     pad = F.lit(WINDOW_SECONDS * MICROS)
     near = recs.where(

@@ -83,7 +83,7 @@ def window_changelog(updates: DataFrame) -> DataFrame:
     batch_id within a partition of one window, which is small however hot
     the key.
     """
-    distinct = updates.dropDuplicates(["batch_id"] + WINDOW_KEY)
+    distinct = updates.repartition(*WINDOW_KEY).dropDuplicates(["batch_id"] + WINDOW_KEY)
     w = Window.partitionBy(*WINDOW_KEY).orderBy("batch_id")
     prev = F.lag(F.struct(*[F.col(c) for c in TALLY_COLUMNS])).over(w)
     cur = F.struct(*[F.col(c) for c in TALLY_COLUMNS])
@@ -100,7 +100,7 @@ def check_window_table(updates: DataFrame) -> DataFrame:
     ``bad_count``: a negative counter, or all three zero.
     ``not_monotone``: a counter below the same counter of an earlier revision.
     """
-    distinct = updates.dropDuplicates(["batch_id"] + WINDOW_KEY)
+    distinct = updates.repartition(*WINDOW_KEY).dropDuplicates(["batch_id"] + WINDOW_KEY)
     earlier = Window.partitionBy(*WINDOW_KEY).orderBy("batch_id").rangeBetween(Window.unboundedPreceding, -1)
     size = WINDOW_SECONDS * MICROS
     start_us = F.unix_micros("window_start")

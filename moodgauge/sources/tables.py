@@ -12,6 +12,7 @@ WINDOW_UPDATES = "window_updates"
 LEXICON = "lexicon"
 RANGE_REQUESTS = "range_requests"
 CONSUMER_OFFSETS = "consumer_offsets"
+RATED_POSTS = "rated_posts"
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["tweet_records", "labelled_tweets", "window_updates", "lexicon", "range_requests", "consumer_offsets"]
+TABLES = ["tweet_records", "labelled_tweets", "window_updates", "lexicon", "range_requests", "consumer_offsets", "rated_posts"]
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 

@@ -46,3 +46,12 @@ def test_model_is_saved_once_and_reused(spark, sf0001, scratch):
     a = [r["sentiment"] for r in apply_label_model(first, bodies).collect()]
     b = [r["sentiment"] for r in apply_label_model(again, bodies).collect()]
     assert a == b
+
+
+def test_model_trained_on_rated_posts_beats_the_commonest_label(spark, data_root):
+    from moodgauge import jobs
+
+    labelled = jobs.train_sentiment_model(spark, os.path.join(data_root, "sf0.01")).where(F.col("rated").isin(*LABELS))
+    right = labelled.agg(F.avg((F.col("rated") == F.col("predicted")).cast("double"))).first()[0]
+    commonest = labelled.groupBy("rated").count().agg(F.max("count")).first()[0] / labelled.count()
+    assert right >= commonest + 0.2, (right, commonest)
