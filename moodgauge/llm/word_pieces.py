@@ -26,13 +26,10 @@ from pyspark.sql import functions as F
 WORD_END = "</w>"
 #: Pieces that are encoded apart: English endings, runs of letters, single digits, runs of other signs.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-#: Control characters that str.split() takes for white space and the tokenizer does not.
-SEPARATORS = re.compile("[\x1c-\x1f]")
-WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 #: A last character is moved up by this much, which makes it a symbol of its own.
 LAST = 0x1000
-#: Encoded words that a Python process keeps; of a full store, the half that was used longest ago goes.
-REMEMBERED_WORDS = 600_000
+#: Encoded pieces that a Python process keeps; of a full store, the half that was used longest ago goes.
+REMEMBERED_PIECES = 600_000
 #: Time of a merge that does not happen.
 NEVER = float("inf")
 #: Tokens decoded at once.
@@ -86,7 +83,7 @@ class WordPieces:
             self.shorter[token] = next((p for p in prefixes if p is not None), None)
 
         self.compatible: dict[tuple[int, int], bool] = {}
-        self.words = _Remembered(self._encode_word)
+        self.pieces = _Remembered(self._ids_of_piece)
         self._lay_out({**vocabulary, **self.special})
 
     def _lay_out(self, entries: dict[str, int]) -> None:
@@ -123,7 +120,7 @@ class WordPieces:
     def _fits(self, left: int, right: int) -> bool:
         known = self.compatible.get((left, right))
         if known is None:
-            if len(self.compatible) >= 10 * REMEMBERED_WORDS:
+            if len(self.compatible) >= 10 * REMEMBERED_PIECES:
                 self.compatible.clear()
             known = self.compatible[left, right] = not self._merges_across(left, right)
         return known
@@ -164,27 +161,21 @@ class WordPieces:
                 token = tokens.pop()
                 at -= length[token]
 
-    def _encode_word(self, word: str) -> bytes:
-        """Token ids, as 32-bit integers, of a stretch of text without white space."""
-        if word.isascii() and word.isalpha():
-            return array("i", self.encode_piece(word.lower())).tobytes()
-        ids: list[int] = []
+    def _ids_of_piece(self, piece: str) -> bytes:
+        return array("i", self.encode_piece(piece)).tobytes()
+
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a whole text; no special tokens are added, but those that are spelled out count."""
+        found: list[bytes] = []
         at = 0
-        for match in [*self.special_pattern.finditer(word), None]:
-            plain = word[at : match.start() if match else len(word)]
+        for match in [*self.special_pattern.finditer(text), None]:
             # Letters are lower-cased one by one, so a capital sigma never takes its word-final form.
-            plain = unicodedata.normalize("NFC", plain).replace("Σ", "σ").lower()
-            for piece in [plain] if plain.isalpha() else PIECES.findall(plain):
-                ids += self.encode_piece(piece)
+            plain = unicodedata.normalize("NFC", text[at : match.start() if match else len(text)])
+            found += map(self.pieces.__getitem__, PIECES.findall(plain.replace("Σ", "σ").lower()))
             if match:
-                ids.append(self.special[match[0]])
+                found.append(array("i", [self.special[match[0]]]).tobytes())
                 at = match.end()
-        return array("i", ids).tobytes()
-
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a whole text; no special tokens are added."""
-        words = WHITE_SPACE.split(text) if SEPARATORS.search(text) else text.split()
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The vocabulary entries of the ids, joined by one space, in UTF-8."""
@@ -205,15 +196,15 @@ class _Remembered(dict):
         self.compute = compute
         self.older: dict[str, bytes] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS // 2:
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED_PIECES // 2:
             self.older = dict(self)
             self.clear()
-        found = self.older.get(word)
+        found = self.older.get(piece)
         if found is None:
-            found = self.compute(word)
-        if len(word) < 100:
-            self[word] = found
+            found = self.compute(piece)
+        if len(piece) < 100:
+            self[piece] = found
         return found
 
 
