@@ -103,7 +103,7 @@ def queue_documents(
     due = F.round(F.col("target") - reached + F.col("size")).cast("long")
     taken = (
         served.withColumn("pass", F.explode(passes))
-        .withColumn("words", F.least(F.col("size"), due))
+        .withColumn("words", F.greatest(F.lit(0).cast("long"), F.least(F.col("size"), due)))
         .where((F.col("size") == 0) | (F.col("words") > 0))
         .withColumn("finish", F.when(F.col("target") > 0, reached / F.col("target")).otherwise(F.lit(0.0)))
         .select("doc_id", "version", "size", "pass", "words", "finish")
