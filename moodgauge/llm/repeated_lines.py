@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodgauge.llm.common import SPACES, ascii_lower, hash128, whole_text
+from moodgauge.llm.common import SPACES, ascii_lower, checkpointed, hash128, whole_text
 
 
 def line_key(line: Column) -> Column:
@@ -44,7 +44,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_chars: int
         .where(F.length("key") >= min_chars)
         .select("doc_id", "version", "position", hash128(F.col("key")).alias("key"))
     )
-    frequent = (
+    # Stored, so that the join below has two shuffled sides and can split the documents of a very common line.
+    frequent = checkpointed(
         keyed.select("key", "doc_id")
         .distinct()
         .groupBy("key")
