@@ -28,7 +28,7 @@ from moodgauge.functions.scoring import TOKEN_PATTERN
 
 # Hashed feature space.  Each optimiser iteration aggregates one gradient of
 # classes x features per partition, so it is kept modest.
-NUM_FEATURES = 1 << 16
+NUM_FEATURES = 1 << 14
 
 # Words that flip the one after them.
 NEGATORS = ("not", "no", "never", "without", "hardly")
