@@ -206,7 +206,7 @@ class BlockLabeller:
         found: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
         waiting: list[int] = []
         order = sorted((n for n, page in enumerate(pages) if len(page)), key=lambda n: len(pages[n]))
-        for n, following in zip(order, [*order[1:], None], strict=True):
+        for n, following in zip(order, [*order[1:], None], strict=False):
             waiting.append(n)
             if following is None or len(pages[following]) * (len(waiting) + 1) > BLOCKS_AT_ONCE:
                 x, reverse, back, _ = self._line_up([pages[i] for i in waiting])
