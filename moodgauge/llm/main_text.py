@@ -222,7 +222,9 @@ class BlockLabeller:
 def train(pages: DataFrame, sampled: int = SAMPLED_PAGES, made: int = TRAINING_PAGES) -> BlockLabeller:
     """A labeller trained on made pages with texts of at most sampled pages, chosen by a hash of page_id."""
     usable = pages.select("page_id", "html").where(F.length("html").between(1, SAMPLED_CHARS))
-    rows = usable.orderBy(F.xxhash64("page_id"), "page_id").limit(sampled).collect()
+    # Only numbers are sorted; the pages themselves are read for the sample alone.
+    chosen = usable.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(sampled).collect()
+    rows = usable.where(F.col("page_id").isin([row["page_id"] for row in chosen])).orderBy("page_id", "html").collect()
     maker = PageMaker([block.text for row in rows for block in read_blocks(row["html"])])
     read = [read_blocks(maker.page()) for _ in range(made)]
     labels = [np.array([block.main for block in blocks], float) for blocks in read]
