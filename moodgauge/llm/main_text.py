@@ -107,7 +107,8 @@ class PageMaker:
         chance = self.draw.random
         form = f"<form><label>{self._words(3)}</label><button>{self._words(2)}</button></form>"
         comments = "".join(f'<div class="comment"><p>{self._text()}</p></div>' for _ in range(self.draw.randint(1, 5)))
-        before = [self._aside(HEADER)] * (chance() < 0.4) + [self._within(self.draw.choice(MENU), self._links())] * (chance() < 0.85)
+        menu = self._within(self.draw.choice(MENU), self._links())
+        before = [self._aside(HEADER)] * (chance() < 0.4) + [menu] * (chance() < 0.85)
         before += [self._aside(ADVERT)] * (chance() < 0.5) + [self._aside(NOTICE)] * (chance() < 0.3) + [self._aside(SIDE)] * (chance() < 0.2)
         after = [self._aside(SIDE)] * (chance() < 0.35) + [self._within(self.draw.choice(COMMENTS), comments)] * (chance() < 0.35)
         after += [form] * (chance() < 0.25) + [self._aside(ADVERT)] * (chance() < 0.15)

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgauge.llm import exact_copies, fingerprints, main_text, near_copies, personal_data, repeated_lines, source_mix, text_quality, web_archives, word_pieces
+from moodgauge.llm import (
+    exact_copies,
+    fingerprints,
+    main_text,
+    near_copies,
+    personal_data,
+    repeated_lines,
+    source_mix,
+    text_quality,
+    web_archives,
+    word_pieces,
+)
 from moodgauge.llm.common import read_table, sha256_hex
 
 
