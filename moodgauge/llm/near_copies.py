@@ -55,8 +55,8 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(runs)
 
 
-#: For each bin, the bins it borrows from while it is empty, in order of preference.
-DONORS = (_mix(np.arange(1, BINS * 64 + 1, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(BINS, 64)
+#: For each bin, a rank of all bins, in an order of its own; while it is empty, it borrows from the first filled one.
+RANKS = _mix(np.arange(1, BINS * BINS + 1, dtype=np.uint64)).reshape(BINS, BINS).argsort().argsort().astype(np.uint16)
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -66,15 +66,10 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     places = (shingles >> np.uint64(64 - 9)).astype(np.int64)
     starts = np.flatnonzero(np.diff(places, prepend=-1))
     bins[places[starts]] = np.minimum.reduceat(_mix(shingles), starts)
-    filled = bins != EMPTY
-    empty = np.flatnonzero(~filled)
+    empty = np.flatnonzero(bins == EMPTY)
     if len(empty):
-        usable = filled[DONORS[empty]]
-        first = usable.argmax(axis=1)
-        donors = DONORS[empty, first]
-        lost = ~usable[np.arange(len(empty)), first]
-        donors[lost] = places[0]
-        bins[empty] = bins[donors]
+        filled = places[starts]
+        bins[empty] = bins[filled[RANKS[empty].take(filled, axis=1).argmin(axis=1)]]
     bands = np.arange(BANDS, dtype=np.uint64)
     for row in bins.reshape(BANDS, ROWS).T:
         bands = _mix(bands * np.uint64(31) + row)

@@ -48,10 +48,8 @@ def shingles(text, size):
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-@pytest.mark.parametrize("size", [4, 5])
-def test_near_copies_match_brute_force(documents, size):
-    rows = made_up(250, size)
-    sets = {i: shingles(text, size) for i, text in rows}
+def near_groups(sets):
+    """The smallest member of each text's group, by comparing all texts with each other."""
     root = {i: i for i in sets}
 
     def find(i):
@@ -64,9 +62,31 @@ def test_near_copies_match_brute_force(documents, size):
             if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((find(a), find(b)))
                 root[high] = low
+    return {i: find(i) for i in sets}
+
+
+@pytest.mark.parametrize("size", [4, 5])
+def test_near_copies_match_brute_force(documents, size):
+    rows = made_up(250, size)
+    sets = {i: shingles(text, size) for i, text in rows}
+    groups = near_groups(sets)
     found = group_near_copies(documents(rows), size).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), find(i)) for i in sets}
-    assert {r["doc_id"] for r in drop_near_copies(documents(rows), size).collect()} == {i for i in sets if find(i) == i}
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), groups[i]) for i in sets}
+    assert {r["doc_id"] for r in drop_near_copies(documents(rows), size).collect()} == {i for i in sets if groups[i] == i}
+
+
+def test_near_copies_of_short_texts_match_brute_force(documents):
+    # Made-up texts of 5 to 15 words, each followed by itself with a word more.
+    draw = random.Random(9)
+    texts = []
+    for n in range(400):
+        words = [f"w{draw.randrange(10_000)}" for _ in range(5 + n % 10)]
+        texts += [" ".join(words), " ".join([*words, "more"])]
+    sets = {i: shingles(text, 4) for i, text in enumerate(texts)}
+    groups = near_groups(sets)
+    assert sum(groups[i] != i for i in sets) > 250
+    found = group_near_copies(documents(enumerate(texts)), 4).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == groups
 
 
 def test_components_of_a_long_chain(spark):
