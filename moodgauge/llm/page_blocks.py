@@ -18,6 +18,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text.
 HIDDEN = frozenset("head script style template noscript svg math iframe object canvas select option textarea title".split())
+#: Elements that can stand in a head. Any other, and text, ends an open head, since pages may leave out </head>.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: An element of the first kind ends an open one of the second.
 CLOSES = {tag: {tag} for tag in ("li", "option", "tr", "body")} | {
     "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -56,7 +58,13 @@ class _Reader(HTMLParser):
             self.current = None
         del self.open[depth:]
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag not in INLINE:
             self.current = None
             # A new block ends an open paragraph and the styles left open in it.
@@ -86,7 +94,10 @@ class _Reader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.current is None:
-            if data.isspace() or any(tag in HIDDEN for tag, _, _ in self.open):
+            if data.isspace():
+                return
+            self._end_head()
+            if any(tag in HIDDEN for tag, _, _ in self.open):
                 return
             path = tuple(name for tag, names, _ in self.open if tag not in INLINE for name in names)
             self.current = Block(path, self.open[-1][2] if self.open else False)

@@ -74,3 +74,10 @@ def test_main_text_of_odd_and_empty_tables(spark):
 def test_blocks_of_a_page():
     page = "<body><nav><a href='/'>Home</a></nav><article><h1>Caf&eacute;</h1><p>One <b>two<br>three\n four<p>five &lt;x&gt;</article><script>no</script>"
     assert [b.text for b in page_blocks.read_blocks(page)] == ["Home", "Café", "One two three four", "five <x>"]
+
+
+@pytest.mark.parametrize("between", ["</head><body>", "<body>", "</head>", ""])
+@pytest.mark.parametrize("start", ["<p>One</p>", "<b>One</b><p>", "One<p>"])
+def test_a_head_ends_without_its_end_tag(between, start):
+    head = "<html><head><meta charset='utf-8'><title>No</title><noscript><img src='x'>No</noscript><style>no</style>\n"
+    assert [b.text for b in page_blocks.read_blocks(f"{head}{between}{start}Two")] == ["One", "Two"]
