@@ -15,7 +15,7 @@ from moodgauge.llm.common import checkpointed, sha256_hex, whole_text
 
 #: 64-bit hashes of a paragraph; each gives two numbers that are summed modulo 2^32.
 DIGEST_HASHES = 8
-#: Sketch numbers, one for each bit of a 64-bit hash, summed modulo 2^16.
+#: Sketch numbers, one for each bit of a 64-bit hash. No text has 2^31 word runs, so 32 bits hold each.
 BITS = 64
 
 
@@ -67,8 +67,8 @@ def fingerprint(texts: DataFrame, *keys: str) -> DataFrame:
     counted = runs.groupBy(*keys, "digest").agg(F.count(F.lit(1)).alias("runs"), *pairs)
     low = [F.col(f"bits{bit}").bitwiseAND(0xFFFFFFFF) for bit in range(half)]
     high = [F.shiftrightunsigned(f"bits{bit}", 32) for bit in range(half)]
-    numbers = [F.pmod(2 * count - F.col("runs") + 0x8000, F.lit(0x10000)) - 0x8000 for count in (*low, *high)]
-    return counted.select(*keys, "digest", F.array(*numbers).cast("array<smallint>").alias("sketch"))
+    numbers = [2 * count - F.col("runs") for count in (*low, *high)]
+    return counted.select(*keys, "digest", F.array(*numbers).cast("array<int>").alias("sketch"))
 
 
 def likeness(a: Column, b: Column) -> Column:

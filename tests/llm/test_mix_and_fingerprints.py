@@ -75,6 +75,13 @@ def test_edited_texts_take_their_end_from_the_next_document(documents):
     assert sum(r["near_edited"] > r["near_next"] for r in long) > 0.95 * len(long)
 
 
+def test_a_long_text_of_one_phrase_is_like_its_edited_self(documents):
+    rows = [(2, "same " * 40_000), (1, " ".join(f"w{n}" for n in range(20_000)))]
+    found = {r["doc_id"]: r for r in compare_with_edits(documents(rows)).collect()}
+    assert max(map(abs, found[2]["sketch"])) > 39_000
+    assert found[2]["near_edited"] > 0.7
+
+
 def test_fingerprints_of_odd_and_empty_tables(odd, empty):
     assert compare_with_edits(empty).count() == 0
     found = compare_with_edits(odd)
