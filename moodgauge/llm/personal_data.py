@@ -18,7 +18,7 @@ class Kind:
     """One kind of personal data.
 
     pattern proposes spans; texts without a match of needs, which is quicker, are not searched. A confirmed span
-    scores likely, and nearby more if one of the words stands close before it.
+    scores likely, and nearby more if one of the words stands close to it.
     """
 
     name: str
@@ -31,7 +31,7 @@ class Kind:
 
 #: Spans are reported from this score on. The first four kinds reach it without any words nearby.
 THRESHOLD = 0.5
-#: So many characters before a span are searched for words.
+#: So many characters before a span, and as many after it, are searched for words.
 CONTEXT = 40
 #: Patterns start where a run of their signs starts and never give signs back, so long runs are read once.
 KINDS = (
@@ -109,27 +109,36 @@ def _confirmed(kind: Kind, match: Column) -> Column:
 def _spans_of_kind(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind, in order.
 
-    The matches and the stretches between them make up the text in turn, so places follow from their lengths.
+    The matches and the stretches between them make up the text in turn, so places follow from their lengths. The
+    characters ahead of each place are carried along, so that a text with many matches is still read once.
     """
     nothing = F.array().cast(f"array<{SPAN}>")
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["before"])
         end = start + F.length(part["match"])
-        near = F.substr(part["before"], F.greatest(F.length(part["before"]) - CONTEXT + 1, F.lit(1)))
+        ahead = F.right(F.concat(state["ahead"], part["before"]), F.lit(CONTEXT))
+        near = F.concat_ws("\n", ahead, part["after"])
         score = F.when(near.rlike(kind.words), kind.likely + kind.nearby).otherwise(kind.likely)
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
         reported = _confirmed(kind, part["match"]) & (score >= THRESHOLD)
         found = F.when(reported, F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.cast(f"array<{SPAN}>").alias("found"))
+        ahead = F.right(F.concat(ahead, part["match"]), F.lit(CONTEXT))
+        return F.struct(end.alias("at"), ahead.alias("ahead"), found.cast(f"array<{SPAN}>").alias("found"))
 
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    parts = F.zip_with(
+    followed = rf"(?:{kind.pattern})(?=([\s\S]{{0,{CONTEXT}}}))"
+    pieces = F.zip_with(
         matches,
         F.slice(F.split(text, kind.pattern, -1), F.lit(1), F.size(matches)),
         lambda match, before: F.struct(match.alias("match"), before.alias("before")),
     )
-    start = F.struct(F.lit(0).alias("at"), nothing.alias("found"))
+    parts = F.zip_with(
+        pieces,
+        F.regexp_extract_all(text, F.lit(followed), F.lit(1)),
+        lambda piece, after: F.struct(piece["match"].alias("match"), piece["before"].alias("before"), after.alias("after")),
+    )
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("ahead"), nothing.alias("found"))
     return F.when(text.rlike(kind.needs), F.aggregate(parts, start, add)["found"]).otherwise(nothing)
 
 

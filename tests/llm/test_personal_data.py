@@ -55,6 +55,16 @@ def test_checksums_and_context_decide_on_further_kinds(documents):
     assert found == {0: [("iban", 11, 38)], 1: [], 2: [("ssn", 5, 16)], 3: []}
 
 
+def test_context_reaches_past_other_matches_and_behind_a_match(documents):
+    texts = [
+        "SSN: 123-45-6789, 234-56-7890, 345-67-8901",
+        "123-45-6789 is my social security number",
+        "SSN" + " " * 40 + "123-45-6789" + " " * 40 + "SSN",
+    ]
+    found = spans(find_personal_data(documents(enumerate(texts))).collect())
+    assert found == {0: [("ssn", 5, 16), ("ssn", 18, 29), ("ssn", 31, 42)], 1: [("ssn", 0, 11)], 2: []}
+
+
 def test_odd_texts(documents, odd, empty):
     assert find_personal_data(empty).count() == 0
     assert find_personal_data(odd).where("size(spans) > 0").count() == 0
