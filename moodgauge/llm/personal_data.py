@@ -33,6 +33,27 @@ class Kind:
 THRESHOLD = 0.5
 #: So many characters before a span, and as many after it, are searched for words.
 CONTEXT = 40
+#: Countries by the length of their account numbers (IBAN).
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers as long as their country has them, in groups of four; of other countries, any length."""
+    listed = []
+    for length, countries in IBAN_COUNTRIES.items():
+        fours, rest = divmod(length - 4, 4)
+        end = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        listed.append(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{fours}}}{end}")
+    known = "|".join(IBAN_COUNTRIES.values()).replace(" ", "|")
+    other = rf"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?"
+    return rf"(?<![A-Za-z0-9])(?:{'|'.join(listed)}|{other})(?![A-Za-z0-9])"
+
+
 #: Patterns start where a run of their signs starts and never give signs back, so long runs are read once.
 KINDS = (
     Kind(
@@ -62,7 +83,7 @@ KINDS = (
     Kind(
         "iban",
         r"[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]{4}",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        _iban_pattern(),
         *(0.7, 0.3, r"(?i)\b(iban|account|bank|konto|cuenta|compte)\b"),
     ),
     Kind(

@@ -65,6 +65,17 @@ def test_context_reaches_past_other_matches_and_behind_a_match(documents):
     assert found == {0: [("ssn", 5, 16), ("ssn", 18, 29), ("ssn", 31, 42)], 1: [("ssn", 0, 11)], 2: []}
 
 
+def test_account_numbers_end_where_their_country_says(documents):
+    texts = [
+        "IBAN AT61 1904 3002 3457 3201 BIC BKAUATWW",
+        "AT61 1904 3002 3457 3201 DE89 3704 0044 0532 0130 00 2024",
+        "BE68539007547034 EUR",
+    ]
+    found = spans(find_personal_data(documents(enumerate(texts))).collect())
+    ibans = {i: [s[1:] for s in of if s[0] == "iban"] for i, of in found.items()}
+    assert ibans == {0: [(5, 29)], 1: [(0, 24), (25, 52)], 2: [(0, 16)]}
+
+
 def test_odd_texts(documents, odd, empty):
     assert find_personal_data(empty).count() == 0
     assert find_personal_data(odd).where("size(spans) > 0").count() == 0
