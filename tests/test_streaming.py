@@ -139,6 +139,37 @@ def test_record_stream_latest_on_an_empty_folder_delivers_what_lands_later(spark
     assert record_stream.read_landed(spark, table).count() == recs.dropDuplicates(["topic", "partition", "offset"]).count()
 
 
+def test_record_stream_latest_delivers_what_lands_after_a_first_run_that_was_cut_off(spark, sf0001, scratch, monkeypatch):
+    source, table, ck = f"{scratch}/in", f"{scratch}/r", f"{scratch}/ck"
+    recs = spark.read.schema(RECORD_SCHEMA).parquet(f"{sf0001}/tweet_records.parquet")
+    recs.where("partition = 0").write.parquet(source)
+    real = record_stream.commit_batch
+
+    def stop_at_first_batch(session, path, batch_id):
+        if batch_id == 0:
+            raise RuntimeError("cut off")
+        real(session, path, batch_id)
+
+    monkeypatch.setattr(record_stream, "commit_batch", stop_at_first_batch)
+    with pytest.raises(Exception, match="cut off"):
+        record_stream.land_records(spark, record_stream.read_record_stream(spark, source), table, ck, skip_existing=True)
+    monkeypatch.setattr(record_stream, "commit_batch", real)
+    recs.where("partition = 1").write.mode("append").parquet(source)
+    record_stream.land_records(spark, record_stream.read_record_stream(spark, source), table, ck, skip_existing=True)
+    got = record_stream.read_landed(spark, table)
+    assert got.count() == recs.where("partition = 1").dropDuplicates(["topic", "partition", "offset"]).count()
+    assert got.where("partition <> 1").count() == 0
+
+
+def test_record_stream_latest_takes_a_table_with_commits_as_started(spark, sf0001, scratch):
+    recs = spark.read.schema(RECORD_SCHEMA).parquet(f"{sf0001}/tweet_records.parquet").limit(13)
+    recs.write.parquet(f"{scratch}/in")
+    record_stream.commit_batch(spark, f"{scratch}/r", 0)
+    stream = record_stream.read_record_stream(spark, f"{scratch}/in")
+    record_stream.land_records(spark, stream, f"{scratch}/r", f"{scratch}/ck", skip_existing=True)
+    assert record_stream.read_landed(spark, f"{scratch}/r").count() == recs.dropDuplicates(["topic", "partition", "offset"]).count()
+
+
 def test_retry_between_the_two_ingest_tables_keeps_every_record_once(spark, sf0001, scratch, monkeypatch):
     recs = spark.read.schema(RECORD_SCHEMA).parquet(f"{sf0001}/tweet_records.parquet")
     tweets, quarantine = f"{scratch}/tweets", f"{scratch}/quarantine"
