@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from moodgauge.llm import (
     exact_copies,
+    filter_audit,
     fingerprints,
     main_text,
     near_copies,
     personal_data,
     repeated_lines,
+    repeated_passages,
     source_mix,
     text_quality,
+    token_alignment,
     web_archives,
     word_pieces,
 )
@@ -106,3 +109,22 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of each web page, without menus, adverts, comments and the like."""
     extracted = main_text.extract_main_text(read_table(spark, tables_dir, "pages"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document's tokens of two tokenizers correspond, and how common its links are in the corpus."""
+    aligned = token_alignment.align_tokens(read_table(spark, tables_dir, "documents"))
+    digest = F.when(F.col("n_a") == 0, "").otherwise(sha256_hex(F.col("groups")))
+    scored = token_alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove in each language, in every order in which they can be applied."""
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def dedup_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strings of 200 bytes that stand anywhere else go; a digest of what each document keeps."""
+    cleaned = repeated_passages.drop_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
