@@ -248,7 +248,8 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = 200, largest_group:
     row = "row struct<a: long, b: long>"
 
     stretches = texts.mapInArrow(_cut_up(min_bytes), f"{row}, start int, windows int, anchor long, covered long")
-    shared = (
+    # Stored, so that the join below has two shuffled sides and can split the stretches of a very common anchor.
+    shared = checkpointed(
         stretches.groupBy("anchor")
         .agg(F.count(F.lit(1)).alias("members"), F.min("covered").alias("low"), F.max("covered").alias("high"))
         .where(F.col("members") > 1)
