@@ -26,7 +26,7 @@ from moodgauge.schemas import POST_COLUMNS, TALLY_COLUMNS, WINDOW_COLUMNS
 from moodgauge.sources import offsets, records
 from moodgauge.sources import tables as tb
 from moodgauge.sources.json_export import encode_labelled_json as encode_labelled, write_json_values
-from moodgauge.streaming import ingest, record_stream, report, window_job
+from moodgauge.streaming import ingest, pruning, record_stream, report, window_job
 from moodgauge.streaming.storage import new_run_dir, read_version, write_version
 
 
@@ -118,6 +118,17 @@ def expire_windows(spark: SparkSession, tables_dir: str, retention_days: int = 3
     return read_version(spark, root).select(*wt.REVISION_COLUMNS)
 
 
+def prune_window_batches(spark: SparkSession, tables_dir: str, retention_days: int = 366) -> DataFrame:
+    """Delete the batches that no answer needs from a copy of the window table stored batch by batch.
+
+    Returns every batch with its row counts and whether it was removed; the given table stays as it is.
+    """
+    own = pruning.OwnFolders(spark)
+    path = new_run_dir(spark, "window-batches")
+    pruning.store_by_batch(own, _updates(spark, tables_dir), path)
+    return pruning.prune_batches(own, path, retention_days)
+
+
 def window_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wt.window_changelog(_updates(spark, tables_dir))
 

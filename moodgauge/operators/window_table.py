@@ -76,6 +76,26 @@ def expire_windows(updates: DataFrame, retention_days: int = 366, newest: Column
     return _latest(updates.where(F.col("window_start") >= cutoff))
 
 
+def batch_liveness(updates: DataFrame, retention_days: int = 366) -> DataFrame:
+    """One row per batch: its distinct rows, how many of them are live, and whether it can go.
+
+    A row is live when it is the latest revision of its window and the window
+    starts at or after the newest start in the table minus ``retention_days``
+    days of 86,400 s.  A batch without live rows serves no answer.
+    """
+    newest = updates.select(F.max("window_start")).scalar()
+    cutoff = F.timestamp_micros(F.unix_micros(newest) - F.lit(retention_days * 86_400 * MICROS))
+    distinct = updates.select("batch_id", *WINDOW_KEY).repartition(*WINDOW_KEY).dropDuplicates()
+    latest = F.max("batch_id").over(Window.partitionBy(*WINDOW_KEY))
+    live = (F.col("batch_id") == F.col("latest")) & (F.col("window_start") >= cutoff)
+    return (
+        distinct.withColumn("latest", latest)
+        .groupBy("batch_id")
+        .agg(F.count(F.lit(1)).alias("total_rows"), F.count_if(live).alias("live_rows"))
+        .withColumn("removed", F.col("live_rows") == 0)
+    )
+
+
 def window_changelog(updates: DataFrame) -> DataFrame:
     """Revisions that changed a window: its first, and any whose counters differ from the previous one.
 

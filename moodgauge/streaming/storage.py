@@ -58,7 +58,7 @@ def new_attempt() -> str:
 
 def commit_batch(spark: SparkSession, table_path: str, batch_id: int, attempt: str | None = None) -> None:
     """Record that ``batch_id`` (in attempt ``attempt``) is completely written."""
-    spark.range(1).select(
+    spark.range(0, 1, numPartitions=1).select(
         F.lit(batch_id).cast("bigint").alias("batch_id"),
         F.lit(attempt).cast("string").alias("attempt"),
         F.current_timestamp().alias("committed_at"),
