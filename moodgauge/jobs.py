@@ -19,7 +19,7 @@ from moodgauge.functions.hashtags import first_hashtag as first_hashtag_of
 from moodgauge.functions.polarity import polarity
 from moodgauge.functions.scoring import label_posts, suggest_terms
 from moodgauge.functions.timing import DAY, MICROS, WINDOW_SECONDS, greatest_time, trailing_start, window_start
-from moodgauge.operators import day_table, keying, tallies
+from moodgauge.operators import authors, day_table, interval_table, key_lookup, keying, tallies
 from moodgauge.operators import window_table as wt
 from moodgauge.plans import trailing
 from moodgauge.schemas import POST_COLUMNS, TALLY_COLUMNS, WINDOW_COLUMNS
@@ -142,23 +142,42 @@ def top_hashtags_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return day_table.top_hashtags_by_day(_windows(spark, tables_dir))
 
 
-def roll_up_days(spark: SparkSession, tables_dir: str, cut=None, table_path: str | None = None) -> DataFrame:
-    """Build the day table from revisions up to ``cut``, then correct it with the later ones.
+def _summed_incrementally(spark, tables_dir, cut, root, name, build, update) -> DataFrame:
+    """Build a table of sums from revisions up to ``cut``, then bring it up to date with the later ones.
 
-    The windows behind the day table are stored beside it, so that a revision
-    replaces what its window counted before.
+    The windows are merged first.  A run that stops before the sums follow
+    can be repeated: merging again changes nothing, and the sums of all that
+    the new revisions touch are worked out from the merged windows.
     """
     updates = _updates(spark, tables_dir)
     cut = middle_batch(updates) if cut is None else F.lit(cut)
+    windows, sums = f"{root}/windows", f"{root}/{name}"
+    write_version(spark, windows, wt.latest_window_tallies(updates.where(F.col("batch_id") <= cut)))
+    write_version(spark, sums, build(read_version(spark, windows)))
+    apply_revisions(spark, windows, sums, updates.where(F.col("batch_id") > cut), update)
+    return read_version(spark, sums)
+
+
+def apply_revisions(spark: SparkSession, windows: str, sums: str, new_rows: DataFrame, update) -> None:
+    """Merge new revisions into the stored windows, then into the table of sums beside them."""
+    write_version(spark, windows, wt.upsert_windows(read_version(spark, windows), new_rows))
+    write_version(spark, sums, update(read_version(spark, sums), read_version(spark, windows), new_rows))
+
+
+def roll_up_days(spark: SparkSession, tables_dir: str, cut=None, table_path: str | None = None) -> DataFrame:
+    """The table of daily tallies, built from revisions up to ``cut`` and updated with the later ones."""
     root = table_path or new_run_dir(spark, "day-table")
-    write_version(spark, f"{root}/windows", wt.latest_window_tallies(updates.where(F.col("batch_id") <= cut)))
-    windows = read_version(spark, f"{root}/windows")
-    write_version(spark, f"{root}/days", day_table.day_tallies(windows))
-    new_rows = updates.where(F.col("batch_id") > cut)
-    changes = day_table.day_changes(windows, new_rows)
-    write_version(spark, f"{root}/days", day_table.apply_day_changes(read_version(spark, f"{root}/days"), changes))
-    write_version(spark, f"{root}/windows", wt.upsert_windows(windows, new_rows))
-    return read_version(spark, f"{root}/days").select(*day_table.DAY_KEY, *TALLY_COLUMNS, "windows")
+    build, update = day_table.day_tallies, day_table.refresh_days
+    days = _summed_incrementally(spark, tables_dir, cut, root, "days", build, update)
+    return days.select(*day_table.DAY_KEY, *TALLY_COLUMNS, "windows")
+
+
+def interval_tallies(spark: SparkSession, tables_dir: str, cut=None, table_path: str | None = None) -> DataFrame:
+    """The table of hourly, daily and 32-day tallies, built and updated in the same way."""
+    root = table_path or new_run_dir(spark, "interval-table")
+    build, update = interval_table.interval_tallies, interval_table.refresh_intervals
+    sums = _summed_incrementally(spark, tables_dir, cut, root, "intervals", build, update)
+    return sums.select(*interval_table.INTERVAL_KEY, *TALLY_COLUMNS)
 
 
 def merge_tallies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -375,6 +394,51 @@ def rebuild_windows_from_records(spark: SparkSession, tables_dir: str, table_pat
     return read_version(spark, root).select(*WINDOW_COLUMNS)
 
 
+def erase_author(spark: SparkSession, tables_dir: str, nick: str | None = None, run_dir: str | None = None) -> DataFrame:
+    """Erase one author from a copy of the landed records and from the window table built from them.
+
+    Returns the windows in which the author's posts counted, with what
+    remains.  By default the author with the most valid records is erased.
+    The new records and windows are complete versions, and the old ones are
+    deleted once both are committed.
+    """
+    own = pruning.OwnFolders(spark)
+    run = own.new(run_dir or new_run_dir(spark, "erase-author"))
+    landed, table = f"{run}/records", f"{run}/windows"
+    write_version(spark, landed, _records(spark, tables_dir))
+    stored = read_version(spark, landed)
+    write_version(spark, table, tallies.window_table(_label_records(spark, tables_dir, stored)))
+    name = authors.most_active_author(stored) if nick is None else nick
+
+    write_version(spark, f"{run}/marked", authors.with_author(stored, name))
+    marked = read_version(spark, f"{run}/marked")
+    deleted = tallies.window_table(_label_records(spark, tables_dir, marked.where("authored").select(*stored.columns)))
+    write_version(spark, f"{run}/corrections", authors.subtract_windows(read_version(spark, table), deleted))
+    corrections = read_version(spark, f"{run}/corrections")
+    write_version(spark, table, authors.correct_windows(read_version(spark, table), corrections).select(*WINDOW_COLUMNS))
+    write_version(spark, landed, marked.where("NOT authored").select(*stored.columns))
+    for old in (f"{landed}/version=0", f"{table}/version=0", f"{run}/marked"):
+        own.delete(old)
+    return corrections.select(*wt.WINDOW_KEY, *TALLY_COLUMNS)
+
+
+def export_author(spark: SparkSession, tables_dir: str, nick: str | None = None, run_dir: str | None = None) -> DataFrame:
+    """Write all that is stored about one author to a folder: ``records`` and ``windows``; returns the records.
+
+    By default it is the author with the most valid records.  Windows are
+    looked up in a copy of the window table laid out by key, where a lookup
+    opens one bucket of keys and skips the row groups without the author.
+    """
+    run = run_dir or new_run_dir(spark, "export-author")
+    records_in = _records(spark, tables_dir)
+    name = authors.most_active_author(records_in) if nick is None else nick
+    write_version(spark, f"{run}/records", authors.authored_records(records_in, name))
+    key_lookup.write_by_key(_windows(spark, tables_dir), f"{run}/windows_by_key")
+    mine = key_lookup.read_key(spark, f"{run}/windows_by_key", "user", name)
+    write_version(spark, f"{run}/windows", mine.select(*wt.REVISION_COLUMNS))
+    return read_version(spark, f"{run}/records")
+
+
 def records_last_day(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The trailing day's tally straight from landed records.
 

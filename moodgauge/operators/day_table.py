@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodgauge.functions.polarity import sum_tallies
-from moodgauge.operators.window_table import latest_window_tallies
+from moodgauge.operators.interval_table import refresh
 from moodgauge.schemas import HASHTAG, TALLY_COLUMNS
 from moodgauge.sources.records import utc_date
 
@@ -20,33 +20,13 @@ def day_tallies(windows: DataFrame) -> DataFrame:
     )
 
 
-def day_changes(windows: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """What new revisions change in the day table: differences from each window's stored revision.
+def refresh_days(days: DataFrame, windows: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The day table after new revisions: each day that they touch is summed anew from ``windows``.
 
-    ``windows`` holds each window's current revision.  A new revision counts
-    only if its batch_id is larger, so rows that were applied before, or
-    that a later batch has replaced, change nothing.
+    ``windows`` holds each window's latest revision, the new ones included, so
+    doing this again, also after a stop half-way, changes nothing.
     """
-    new = latest_window_tallies(new_rows).alias("n")
-    old = windows.alias("o")
-    same = (
-        (F.col("n.dimension") == F.col("o.dimension"))
-        & F.col("n.key").eqNullSafe(F.col("o.key"))
-        & (F.col("n.window_start") == F.col("o.window_start"))
-    )
-    known = F.col("o.batch_id").isNotNull()
-    changed = new.join(old, same, "left").where(~known | (F.col("n.batch_id") > F.col("o.batch_id")))
-    return changed.groupBy("n.dimension", "n.key", utc_date(F.col("n.window_start")).alias("day")).agg(
-        *[F.sum(F.col(f"n.{c}") - F.coalesce(F.col(f"o.{c}"), F.lit(0))).alias(c) for c in TALLY_COLUMNS],
-        F.count(F.when(~known, 1)).alias("windows"),
-    )
-
-
-def apply_day_changes(days: DataFrame, changes: DataFrame) -> DataFrame:
-    """The day table with the differences added; days not seen before are new rows."""
-    counters = [*TALLY_COLUMNS, "windows"]
-    both = days.select(*DAY_KEY, *counters).unionByName(changes.select(*DAY_KEY, *counters))
-    return both.groupBy(*DAY_KEY).agg(*[F.sum(c).cast("bigint").alias(c) for c in counters])
+    return refresh(days, windows, new_rows, day_tallies, utc_date(F.col("window_start")), F.col("day"))
 
 
 def top_hashtags_by_day(windows: DataFrame, most: int = 10) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodgauge import jobs
 from moodgauge.functions.scoring import suggest_terms
 from moodgauge.operators import day_table, keying, tallies
+from moodgauge.operators.window_table import upsert_windows
 from moodgauge.schemas import RECORD_SCHEMA
 
 
@@ -68,10 +69,11 @@ def test_day_table_takes_late_revisions_once(spark):
     old = spark.createDataFrame([("hashtag", "sun", at(0), at(10), 1, 0, 0, 1), ("hashtag", "sun", at(10), at(20), 0, 2, 0, 1)], columns)
     late = spark.createDataFrame([("hashtag", "sun", at(0), at(10), 1, 3, 0, 2), ("hashtag", "sun", at(0, 2), at(10, 2), 0, 0, 5, 2)], columns)
     days = day_table.day_tallies(old)
-    after = day_table.apply_day_changes(days, day_table.day_changes(old, late))
-    rows = {r["day"].day: (r["negative"], r["positive"], r["neutral"], r["windows"]) for r in after.collect()}
-    assert rows == {1: (1, 5, 0, 2), 2: (0, 0, 5, 1)}
-    assert day_table.day_changes(old, old).isEmpty()
+    windows = upsert_windows(old, late)
+    once = day_table.refresh_days(days, windows, late)
+    for after in (once, day_table.refresh_days(once, windows, late)):
+        rows = {r["day"].day: (r["negative"], r["positive"], r["neutral"], r["windows"]) for r in after.collect()}
+        assert rows == {1: (1, 5, 0, 2), 2: (0, 0, 5, 1)}
 
 
 def test_suggested_terms(spark):
