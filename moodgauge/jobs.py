@@ -491,16 +491,16 @@ def ingest_tweet_records(spark: SparkSession, tables_dir: str, on_error: str = "
     """Stream the landed records into the tweets and quarantine tables; returns the tweets table."""
     run = run_dir or new_run_dir(spark, "ingest")
     stream = record_stream.read_record_stream(spark, tables_dir, path_glob=f"{tb.TWEET_RECORDS}.parquet")
-    ingest.run_ingest(spark, stream, f"{run}/tweets", f"{run}/quarantine", f"{run}/checkpoint", on_error)
-    return ingest.read_tweets(spark, f"{run}/tweets")
+    ingest.run_ingest(spark, stream, f"{run}/tables", f"{run}/checkpoint", on_error)
+    return ingest.read_tweets(spark, f"{run}/tables")
 
 
 def ingest_quarantine(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Stream the landed records through the ingest job; returns its quarantine table (rejects with reasons)."""
     run = run_dir or new_run_dir(spark, "ingest")
     stream = record_stream.read_record_stream(spark, tables_dir, path_glob=f"{tb.TWEET_RECORDS}.parquet")
-    ingest.run_ingest(spark, stream, f"{run}/tweets", f"{run}/quarantine", f"{run}/checkpoint")
-    return ingest.read_quarantine(spark, f"{run}/quarantine")
+    ingest.run_ingest(spark, stream, f"{run}/tables", f"{run}/checkpoint")
+    return ingest.read_quarantine(spark, f"{run}/tables")
 
 
 def _records_windows(spark, tables_dir, with_hashtag, run_dir, name):

@@ -140,6 +140,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def utc_month(ts: Column) -> Column:
+    """First day of the UTC calendar month of a timestamp."""
+    return F.trunc(utc_date(ts), "month")
+
+
 def reject_counts_by_reason(records: DataFrame) -> DataFrame:
     """Quarantined records counted per reason and UTC calendar day of the record time."""
     day = utc_date(F.col("event_time"))

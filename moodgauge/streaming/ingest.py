@@ -1,12 +1,14 @@
-"""Streaming ingest: landed records into a tweets table and a quarantine table.
+"""Streaming ingest: landed records into posts, rejects and, if wanted, window tallies.
 
-Each micro-batch is de-duplicated against itself and against the records
-earlier batches wrote to either table (an anti-join over the offset blocks
-the batch touches), validated once, and split: valid posts to the tweets
-table, rejects with their reason to the quarantine table.  Each table commits
-a batch once it is written.  A retry writes only the table that had not
-committed and never touches committed rows, so a stop, restart or retry
-neither loses nor repeats a record.
+Each micro-batch is de-duplicated against itself and against the records that
+earlier batches wrote (an anti-join over the offset blocks that the batch
+touches), validated once, and split: valid posts to the table ``tweets``, rejects
+with their reason to ``quarantine``.  With a labeller the posts are also counted
+into ``windows``, as running totals on top of the stored ones.  One commit covers
+all tables, so a stop, restart or retry neither loses nor repeats a record.
+
+All that the job needs to know lies in the tables.  If the checkpoint is lost, a
+new one on the same tables reads everything again and adds only what is missing.
 
 ``on_error="fail"`` stops the job at the first batch holding a rejected
 record, before anything of that batch is written.
@@ -14,33 +16,80 @@ record, before anything of that batch is written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgauge.schemas import POST_COLUMNS, RECORD_KEY
-from moodgauge.sources.records import decode_valid, rejects, with_validation
-from moodgauge.streaming.record_stream import unseen_in_batch, with_offset_block, write_records_batch
-from moodgauge.streaming.storage import commit_batch, committed_batches, read_committed
+from moodgauge.functions.polarity import sum_tallies
+from moodgauge.operators.tallies import window_table
+from moodgauge.operators.window_table import latest_window_tallies
+from moodgauge.schemas import RECORD_KEY, WINDOW_COLUMNS, WINDOW_KEY
+from moodgauge.sources.records import decode_valid, distinct_records, rejects, utc_month, with_validation
+from moodgauge.streaming.joint_tables import JointTables, stream_id
+from moodgauge.streaming.record_stream import with_offset_block
 
-QUARANTINE_COLUMNS = ["topic", "partition", "offset", "value", "event_time", "reason"]
+TWEETS, QUARANTINE, WINDOWS = "tweets", "quarantine", "windows"
 
 
 class RejectedRecord(RuntimeError):
     """Raised in strict mode when a batch holds a record that fails validation."""
 
 
-def _is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
-    log = committed_batches(spark, path)
-    return log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty()
-
+def _values(df: DataFrame) -> str:
+    """The few distinct values of a partition column, as a pattern of its folders."""
+    values = sorted(str(r[0]) for r in df.distinct().collect())
+    return f"{df.columns[0]}={{{','.join(values) or 'none'}}}"
+
+
+def unseen_records(tables: JointTables, batch: DataFrame) -> DataFrame:
+    """The batch's distinct records that are in none of the tables yet, with their offset block."""
+    new = with_offset_block(distinct_records(batch))
+    folders = _values(with_offset_block(batch.select("offset")).select("offset_block"))
+    for name in (TWEETS, QUARANTINE):
+        seen = tables.read(name, folders=folders)
+        if seen is not None:
+            new = new.join(seen.select(*RECORD_KEY, "offset_block"), [*RECORD_KEY, "offset_block"], "left_anti")
+    return new
+
+
+def running_totals(tables: JointTables, labelled: DataFrame) -> DataFrame:
+    """New totals of the windows in which the labelled posts count, on top of the stored ones."""
+    month = utc_month(F.col("window_start")).alias("window_month")
+    counted = window_table(labelled).select(*WINDOW_COLUMNS, month)
+    # A month begins with a window, so each post's own month is its window's.
+    stored = tables.read(WINDOWS, folders=_values(labelled.select(utc_month(F.col("event_time")).alias("window_month"))))
+    if stored is None:
+        return counted
+    latest = latest_window_tallies(stored.withColumnRenamed("number", "batch_id"))
+    changed = counted.select(*[F.col(c).alias(f"_{c}") for c in WINDOW_KEY])
+    same = F.lit(True)
+    for c in WINDOW_KEY:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    both = counted.unionByName(latest.join(changed, same, "left_semi").select(*WINDOW_COLUMNS, month))
+    return both.groupBy(*WINDOW_KEY, "window_end", "window_month").agg(*sum_tallies()).select(*counted.columns)
+
+
+def ingest_writer(
+    spark: SparkSession,
+    root: str,
+    stream: str | Callable[[], str],
+    on_error: str = "quarantine",
+    labeller: Callable[[DataFrame], DataFrame] | None = None,
+):
+    """A ``foreachBatch`` function that commits each batch to the tables at ``root``.
 
-def ingest_writer(spark: SparkSession, tweets_path: str, quarantine_path: str, on_error: str = "quarantine"):
+    ``stream`` is the id of the stream (see ``joint_tables.stream_id``), or gives it when a batch arrives.
+    """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
+    tables = JointTables(spark, root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = unseen_in_batch(spark, batch, batch_id, [tweets_path, quarantine_path])
-        validated = with_validation(new).persist()
+        source = stream if isinstance(stream, str) else stream()
+        if tables.holds(source, batch_id) or batch.isEmpty():
+            return
+        validated = with_validation(unseen_records(tables, batch)).persist()
         try:
             if on_error == "fail":
                 bad = validated.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "reason").limit(1).collect()
@@ -49,10 +98,11 @@ def ingest_writer(spark: SparkSession, tweets_path: str, quarantine_path: str, o
                     raise RejectedRecord(
                         f"record {r['topic']}/{r['partition']}/{r['offset']} rejected: {r['reason']} (batch {batch_id})"
                     )
-            for rows, path in ((decode_valid(validated), tweets_path), (rejects(validated), quarantine_path)):
-                if not _is_committed(spark, path, batch_id):
-                    write_records_batch(with_offset_block(rows), path, batch_id)
-                    commit_batch(spark, path, batch_id)
+            posts = decode_valid(validated)
+            rows = {TWEETS: with_offset_block(posts), QUARANTINE: with_offset_block(rejects(validated))}
+            if labeller is not None:
+                rows[WINDOWS] = running_totals(tables, labeller(posts))
+            tables.commit(source, batch_id, rows)
         finally:
             validated.unpersist()
 
@@ -62,27 +112,38 @@ def ingest_writer(spark: SparkSession, tweets_path: str, quarantine_path: str, o
 def run_ingest(
     spark: SparkSession,
     records: DataFrame,
-    tweets_path: str,
-    quarantine_path: str,
+    root: str,
     checkpoint: str,
     on_error: str = "quarantine",
+    labeller: Callable[[DataFrame], DataFrame] | None = None,
 ):
     """Run the ingest stream to completion over what is available now; returns the finished query."""
-    query = (
-        records.writeStream.foreachBatch(ingest_writer(spark, tweets_path, quarantine_path, on_error))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = ingest_writer(spark, root, lambda: stream_id(spark, checkpoint), on_error, labeller)
+    query = records.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
 
-def read_tweets(spark: SparkSession, tweets_path: str) -> DataFrame:
-    rows = read_committed(spark, tweets_path)
-    return rows.select(*POST_COLUMNS)
+def _rows(spark: SparkSession, root: str, name: str, until: int | None, schema: str) -> DataFrame:
+    rows = JointTables(spark, root).read(name, until)
+    empty = spark.createDataFrame([], schema)
+    return empty if rows is None else rows.select(*empty.columns)
+
+
+def read_tweets(spark: SparkSession, root: str, until: int | None = None) -> DataFrame:
+    """The posts, now or after the commit ``until``."""
+    fields = "id string, timestamp string, nick string, body string, event_time timestamp"
+    return _rows(spark, root, TWEETS, until, f"topic string, partition int, offset long, {fields}")
+
+
+def read_quarantine(spark: SparkSession, root: str, until: int | None = None) -> DataFrame:
+    """The rejects with their reasons, now or after the commit ``until``."""
+    fields = "value binary, event_time timestamp, reason string"
+    return _rows(spark, root, QUARANTINE, until, f"topic string, partition int, offset long, {fields}")
 
 
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    rows = read_committed(spark, quarantine_path)
-    return rows.select(*QUARANTINE_COLUMNS)
+def read_windows(spark: SparkSession, root: str, until: int | None = None) -> DataFrame:
+    """The window table at each window's latest revision, now or after the commit ``until``."""
+    fields = "window_start timestamp, window_end timestamp, negative long, positive long, neutral long, number long"
+    updates = _rows(spark, root, WINDOWS, until, f"dimension string, key string, {fields}")
+    return latest_window_tallies(updates.withColumnRenamed("number", "batch_id")).select(*WINDOW_COLUMNS)

@@ -2,7 +2,7 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from moodgauge.operators.tallies import window_table
@@ -10,6 +10,7 @@ from moodgauge.schemas import LABELLED_SCHEMA, RECORD_SCHEMA
 from moodgauge.functions.scoring import label_posts
 from moodgauge.sources.records import decode_tweets, reject_bad_tweets
 from moodgauge.streaming import ingest, record_stream, window_job
+from moodgauge.streaming.joint_tables import stream_id
 
 T0 = dt.datetime(2024, 1, 31)
 
@@ -79,16 +80,16 @@ def _records_in_files(spark, sf0001, folder, parts=3):
 
 
 def test_ingest_survives_restart_and_retry(spark, sf0001, scratch):
-    source, tweets, quarantine, ck = f"{scratch}/in", f"{scratch}/t", f"{scratch}/q", f"{scratch}/ck"
+    source, tables, ck = f"{scratch}/in", f"{scratch}/tables", f"{scratch}/ck"
     recs, files = _records_in_files(spark, sf0001, source)
     for part in files:
         part.coalesce(1).write.mode("append").parquet(source)
-        ingest.run_ingest(spark, record_stream.read_record_stream(spark, source), tweets, quarantine, ck)
-    # a retried batch rewrites its own output and changes nothing
-    writer = ingest.ingest_writer(spark, tweets, quarantine)
-    writer(files[-1], 2)
-    got_t = ingest.read_tweets(spark, tweets)
-    got_q = ingest.read_quarantine(spark, quarantine)
+        ingest.run_ingest(spark, record_stream.read_record_stream(spark, source), tables, ck)
+    # a retried batch changes nothing, and neither does one that reads everything again
+    for stream in (stream_id(spark, ck), "another"):
+        ingest.ingest_writer(spark, tables, stream)(files[-1], 2)
+    got_t = ingest.read_tweets(spark, tables)
+    got_q = ingest.read_quarantine(spark, tables)
     expected_t = decode_tweets(recs)
     assert got_t.count() == expected_t.count()
     assert got_t.exceptAll(expected_t).count() == 0
@@ -98,18 +99,16 @@ def test_ingest_survives_restart_and_retry(spark, sf0001, scratch):
 
 
 def test_ingest_strict_mode_stops_before_writing(spark, scratch):
-    source, tweets, quarantine, ck = f"{scratch}/in", f"{scratch}/t", f"{scratch}/q", f"{scratch}/ck"
+    source, tables, ck = f"{scratch}/in", f"{scratch}/tables", f"{scratch}/ck"
     rows = [
         (None, b'{"id":"1","body":"fine"}', "posts", 0, 0, T0, 0),
         (None, b'{"id":"2"', "posts", 0, 1, T0, 0),  # made-up truncated record
     ]
     spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(source)
     with pytest.raises(Exception) as err:
-        ingest.run_ingest(spark, record_stream.read_record_stream(spark, source), tweets, quarantine, ck, on_error="fail")
+        ingest.run_ingest(spark, record_stream.read_record_stream(spark, source), tables, ck, on_error="fail")
     assert "rejected" in str(err.value)
-    from moodgauge.streaming.storage import read_committed
-
-    assert read_committed(spark, tweets) is None
+    assert not os.path.exists(tables)
 
 
 def test_record_stream_latest_skips_existing(spark, sf0001, scratch):
@@ -170,24 +169,47 @@ def test_record_stream_latest_takes_a_table_with_commits_as_started(spark, sf000
     assert record_stream.read_landed(spark, f"{scratch}/r").count() == recs.dropDuplicates(["topic", "partition", "offset"]).count()
 
 
-def test_retry_between_the_two_ingest_tables_keeps_every_record_once(spark, sf0001, scratch, monkeypatch):
+@pytest.mark.parametrize("stopped_at", [ingest.TWEETS, ingest.QUARANTINE, ingest.WINDOWS, "_commits"])
+def test_a_batch_shows_in_all_tables_or_in_none(spark, sf0001, scratch, monkeypatch, stopped_at):
     recs = spark.read.schema(RECORD_SCHEMA).parquet(f"{sf0001}/tweet_records.parquet")
-    tweets, quarantine = f"{scratch}/tweets", f"{scratch}/quarantine"
-    write = ingest.ingest_writer(spark, tweets, quarantine)
-    real = ingest.write_records_batch
+    lexicon = spark.read.parquet(f"{sf0001}/lexicon.parquet")
+    tables = f"{scratch}/tables"
+    write = ingest.ingest_writer(spark, tables, "stream", labeller=lambda posts: label_posts(posts, lexicon))
+    early, late = recs.where("partition = 0"), recs.where("partition <> 0")
+    write(early, 0)
+
+    def state():
+        return [read(spark, tables).count() for read in (ingest.read_tweets, ingest.read_quarantine, ingest.read_windows)]
+
+    before = state()
+    real = DataFrameWriter.parquet
 
-    def stop_at_quarantine(rows, path, batch_id):
-        if path == quarantine:
+    def stop(writer, path, *args, **kwargs):
+        if path.endswith(stopped_at):
             raise KeyboardInterrupt
-        real(rows, path, batch_id)
+        return real(writer, path, *args, **kwargs)
 
-    monkeypatch.setattr(ingest, "write_records_batch", stop_at_quarantine)
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop)
     with pytest.raises(KeyboardInterrupt):
-        write(recs, 0)
-    monkeypatch.setattr(ingest, "write_records_batch", real)
-    write(recs, 0)
-    assert ingest.read_tweets(spark, tweets).count() == decode_tweets(recs).count()
-    assert ingest.read_quarantine(spark, quarantine).count() == reject_bad_tweets(recs).count()
+        write(late, 1)
+    monkeypatch.setattr(DataFrameWriter, "parquet", real)
+    assert state() == before
+    write(late, 1)
+    windows = window_table(label_posts(decode_tweets(recs), lexicon))
+    assert state() == [decode_tweets(recs).count(), reject_bad_tweets(recs).count(), windows.count()]
+    assert ingest.read_windows(spark, tables).exceptAll(windows).isEmpty()
+    assert ingest.read_tweets(spark, tables, until=1).count() == before[0]
+
+
+def test_ingest_with_a_new_checkpoint_adds_only_what_is_missing(spark, scratch):
+    def record(offset):
+        return (None, b'{"id":"1","body":"fine"}', "posts", 0, offset, T0, 0)
+
+    source, tables = f"{scratch}/in", f"{scratch}/tables"
+    for run, offsets in enumerate([range(5), range(5, 12)]):
+        land(spark, [record(i) for i in offsets], source, RECORD_SCHEMA)
+        ingest.run_ingest(spark, record_stream.read_record_stream(spark, source), tables, f"{scratch}/checkpoint{run}")
+    assert sorted(r["offset"] for r in ingest.read_tweets(spark, tables).collect()) == list(range(12))
 
 
 def test_window_table_range_reads_prune_dates(spark, scratch, capsys):
