@@ -19,14 +19,14 @@ from moodgauge.functions.hashtags import first_hashtag as first_hashtag_of
 from moodgauge.functions.polarity import polarity
 from moodgauge.functions.scoring import label_posts, suggest_terms
 from moodgauge.functions.timing import DAY, MICROS, WINDOW_SECONDS, greatest_time, trailing_start, window_start
-from moodgauge.operators import authors, day_table, interval_table, key_lookup, keying, tallies
+from moodgauge.operators import author_sketches, authors, day_table, interval_table, key_lookup, keying, tallies
 from moodgauge.operators import window_table as wt
 from moodgauge.plans import trailing
-from moodgauge.schemas import POST_COLUMNS, TALLY_COLUMNS, WINDOW_COLUMNS
+from moodgauge.schemas import LABELLED_SCHEMA, POST_COLUMNS, TALLY_COLUMNS, WINDOW_COLUMNS
 from moodgauge.sources import offsets, records
 from moodgauge.sources import tables as tb
 from moodgauge.sources.json_export import encode_labelled_json as encode_labelled, write_json_values
-from moodgauge.streaming import ingest, pruning, record_stream, report, window_job
+from moodgauge.streaming import frequent_tags, ingest, pruning, record_stream, report, window_job
 from moodgauge.streaming.storage import new_run_dir, read_version, write_version
 
 
@@ -301,6 +301,15 @@ def backfill_window_table(spark: SparkSession, tables_dir: str, table_path: str
     return read_version(spark, root).select(*WINDOW_COLUMNS)
 
 
+def distinct_authors(spark: SparkSession, tables_dir: str, as_of=None, table_path: str | None = None) -> DataFrame:
+    """Different authors of the trailing day, month and year, overall and per hashtag, from stored sketches."""
+    posts = _labelled(spark, tables_dir)
+    root = table_path or new_run_dir(spark, "author-sketches")
+    write_version(spark, root, author_sketches.sketch_authors(posts))
+    newest = window_start(greatest_time(posts, "event_time")) if as_of is None else F.lit(as_of).cast("timestamp")
+    return author_sketches.count_authors(read_version(spark, root), newest)
+
+
 def encode_labelled_json(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Labelled posts as JSON text values, written as a text folder; returns the values with their record time."""
     values = encode_labelled(_labelled(spark, tables_dir))
@@ -503,6 +512,37 @@ def ingest_quarantine(spark: SparkSession, tables_dir: str, run_dir: str | None
     return ingest.read_quarantine(spark, f"{run}/tables")
 
 
+def set_late_posts_apart(
+    spark: SparkSession, tables_dir: str, grace_seconds: int = offsets.GRACE_SECONDS, run_dir: str | None = None
+) -> DataFrame:
+    """Stream the landed records into windows and a table of late posts; returns both counts for each window."""
+    run = run_dir or new_run_dir(spark, "late-posts")
+    lexicon = _lexicon(spark, tables_dir)
+    stream = record_stream.read_record_stream(spark, tables_dir, path_glob=f"{tb.TWEET_RECORDS}.parquet")
+    ingest.run_ingest(
+        spark,
+        stream,
+        f"{run}/tables",
+        f"{run}/checkpoint",
+        labeller=lambda posts: label_posts(posts, lexicon),
+        grace_seconds=grace_seconds,
+    )
+    counted = ingest.read_windows(spark, f"{run}/tables").where("dimension = 'all'").select("window_start", *TALLY_COLUMNS)
+    late = ingest.read_late_posts(spark, f"{run}/tables").groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("late"), F.max("lateness_us").alias("max_lateness_us")
+    )
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in [*TALLY_COLUMNS, "late"]]
+    return counted.join(late, "window_start", "full").select("window_start", *counts, "max_lateness_us")
+
+
+def frequent_hashtags(spark: SparkSession, tables_dir: str, percent: float = 1, run_dir: str | None = None) -> DataFrame:
+    """Stream the labelled posts and return the hashtags that make up ``percent`` % of the tagged ones."""
+    run = run_dir or new_run_dir(spark, "frequent-hashtags")
+    reader = spark.readStream.schema(LABELLED_SCHEMA).option("pathGlobFilter", f"{tb.LABELLED_TWEETS}.parquet")
+    frequent_tags.follow_tags(spark, reader.parquet(tables_dir), f"{run}/tables", f"{run}/checkpoint")
+    return frequent_tags.frequent_tags(frequent_tags.read_summary(spark, f"{run}/tables"), percent)
+
+
 def _records_windows(spark, tables_dir, with_hashtag, run_dir, name):
     run = run_dir or new_run_dir(spark, name)
     window_job.use_rocksdb_state(spark)

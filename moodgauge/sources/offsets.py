@@ -94,33 +94,27 @@ def resume_from_committed_offsets(records: DataFrame, offsets: DataFrame, group_
     )
 
 
-def late_records_by_partition(records: DataFrame, grace_seconds: int = GRACE_SECONDS, block: int = OFFSET_BLOCK) -> DataFrame:
-    """Records whose time is more than the grace period behind their partition's newest earlier record.
+def with_partition_clock(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Add ``clock``: the newest time among the records of the same (topic, partition) with a smaller offset.
 
-    "Earlier" means a smaller offset in the same (topic, partition).  The
-    running maximum is computed in two levels: within each block of offsets
+    The running maximum is computed in two levels: within each block of offsets
     (a window over one block), and across blocks (a window over one row per
-    block).  Landed repeats share their offset, so they never count as
-    earlier than each other, and the few late rows are de-duplicated last.
+    block).  Landed repeats share their offset, so they never count as earlier
+    than each other.  A partition's first record has no clock.
     """
-    recs = records.select("topic", "partition", "offset", "timestamp").withColumn(
-        "block", F.floor(F.col("offset") / F.lit(block)).cast("bigint")
-    )
-    in_block = Window.partitionBy("topic", "partition", "block").orderBy("offset")
-    recs = recs.withColumn(
-        "_prev_in_block",
-        F.max("timestamp").over(in_block.rangeBetween(Window.unboundedPreceding, -1)),
-    )
-    block_max = recs.groupBy("topic", "partition", "block").agg(F.max("timestamp").alias("_block_max"))
-    across = Window.partitionBy("topic", "partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    prior_blocks = block_max.select(
-        "topic", "partition", "block", F.max("_block_max").over(across).alias("_prev_blocks")
-    )
-    joined = recs.join(prior_blocks, ["topic", "partition", "block"], "left")
-    prior = F.greatest(F.col("_prev_in_block"), F.col("_prev_blocks"))
-    lateness = F.unix_micros(prior) - F.unix_micros(F.col("timestamp"))
-    return (
-        joined.select("topic", "partition", "offset", "timestamp", lateness.alias("lateness_us"))
-        .where(F.col("lateness_us") > F.lit(grace_seconds * MICROS))
-        .dropDuplicates(RECORD_KEY)
-    )
+    recs = records.withColumn("_block", F.floor(F.col("offset") / F.lit(block)).cast("bigint"))
+    in_block = Window.partitionBy("topic", "partition", "_block").orderBy("offset")
+    recs = recs.withColumn("_in_block", F.max("timestamp").over(in_block.rangeBetween(Window.unboundedPreceding, -1)))
+    block_max = recs.groupBy("topic", "partition", "_block").agg(F.max("timestamp").alias("_block_max"))
+    across = Window.partitionBy("topic", "partition").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    prior_blocks = block_max.select("topic", "partition", "_block", F.max("_block_max").over(across).alias("_before"))
+    joined = recs.join(prior_blocks, ["topic", "partition", "_block"], "left")
+    return joined.select(*records.columns, F.greatest("_in_block", "_before").alias("clock"))
+
+
+def late_records_by_partition(records: DataFrame, grace_seconds: int = GRACE_SECONDS, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Records whose time is more than the grace period behind their partition's clock; the few late rows are de-duplicated last."""
+    clocked = with_partition_clock(records.select("topic", "partition", "offset", "timestamp"), block)
+    lateness = F.unix_micros("clock") - F.unix_micros("timestamp")
+    late = clocked.select("topic", "partition", "offset", "timestamp", lateness.alias("lateness_us"))
+    return late.where(F.col("lateness_us") > F.lit(grace_seconds * MICROS)).dropDuplicates(RECORD_KEY)

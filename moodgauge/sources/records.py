@@ -107,14 +107,15 @@ def post_fields(v: Column, text: Column) -> list[Column]:
     return out
 
 
-def decode_valid(validated: DataFrame) -> DataFrame:
-    """Posts from validated records: one row per valid record."""
+def decode_valid(validated: DataFrame, *others: str) -> DataFrame:
+    """Posts from validated records: one row per valid record, with the ``others`` columns kept as they are."""
     return validated.where(F.col("reason").isNull()).select(
         "topic",
         "partition",
         "offset",
         *post_fields(F.col("_v"), F.col("value").cast("string")),
         F.col("timestamp").alias("event_time"),
+        *others,
     )
 
 

@@ -10,6 +10,10 @@ all tables, so a stop, restart or retry neither loses nor repeats a record.
 All that the job needs to know lies in the tables.  If the checkpoint is lost, a
 new one on the same tables reads everything again and adds only what is missing.
 
+With a grace period, posts that arrive after their window has closed go to the table
+``late`` with their lateness instead of into a window.  What a partition has seen so
+far, its clock, is kept in ``clocks`` by the same commit.
+
 ``on_error="fail"`` stops the job at the first batch holding a rejected
 record, before anything of that batch is written.
 """
@@ -22,14 +26,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgauge.functions.polarity import sum_tallies
-from moodgauge.operators.tallies import window_table
+from moodgauge.functions.timing import shift_seconds
+from moodgauge.operators.tallies import tumbling_window, window_table
 from moodgauge.operators.window_table import latest_window_tallies
 from moodgauge.schemas import RECORD_KEY, WINDOW_COLUMNS, WINDOW_KEY
+from moodgauge.sources.offsets import with_partition_clock
 from moodgauge.sources.records import decode_valid, distinct_records, rejects, utc_month, with_validation
 from moodgauge.streaming.joint_tables import JointTables, stream_id
 from moodgauge.streaming.record_stream import with_offset_block
 
-TWEETS, QUARANTINE, WINDOWS = "tweets", "quarantine", "windows"
+TWEETS, QUARANTINE, WINDOWS, LATE, CLOCKS = "tweets", "quarantine", "windows", "late", "clocks"
 
 
 class RejectedRecord(RuntimeError):
@@ -70,12 +76,33 @@ def running_totals(tables: JointTables, labelled: DataFrame) -> DataFrame:
     return both.groupBy(*WINDOW_KEY, "window_end", "window_month").agg(*sum_tallies()).select(*counted.columns)
 
 
+def clocked_records(tables: JointTables, new: DataFrame) -> DataFrame:
+    """New records with the newest time that their partition saw before them, in this batch or an earlier one."""
+    clocked = with_partition_clock(new)
+    seen = tables.read(CLOCKS)
+    if seen is None:
+        return clocked
+    before = seen.groupBy("topic", "partition").agg(F.max("newest").alias("_newest"))
+    joined = clocked.join(F.broadcast(before), ["topic", "partition"], "left")
+    return joined.withColumn("clock", F.greatest("clock", "_newest")).select(*clocked.columns)
+
+
+def late_posts(posts: DataFrame, grace_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """Posts whose window was still open when they arrived, and the others with their window and lateness."""
+    windowed = tumbling_window(posts)
+    closed = F.coalesce(F.col("window_end") <= shift_seconds(F.col("clock"), -grace_seconds), F.lit(False))
+    lateness = (F.unix_micros("clock") - F.unix_micros("event_time")).alias("lateness_us")
+    late = windowed.where(closed).select(*RECORD_KEY, "event_time", "window_start", lateness)
+    return windowed.where(~closed).select(*posts.columns), with_offset_block(late)
+
+
 def ingest_writer(
     spark: SparkSession,
     root: str,
     stream: str | Callable[[], str],
     on_error: str = "quarantine",
     labeller: Callable[[DataFrame], DataFrame] | None = None,
+    grace_seconds: int | None = None,
 ):
     """A ``foreachBatch`` function that commits each batch to the tables at ``root``.
 
@@ -89,7 +116,9 @@ def ingest_writer(
         source = stream if isinstance(stream, str) else stream()
         if tables.holds(source, batch_id) or batch.isEmpty():
             return
-        validated = with_validation(unseen_records(tables, batch)).persist()
+        new = unseen_records(tables, batch)
+        clock = [] if grace_seconds is None else ["clock"]
+        validated = with_validation(clocked_records(tables, new) if clock else new).persist()
         try:
             if on_error == "fail":
                 bad = validated.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "reason").limit(1).collect()
@@ -98,8 +127,13 @@ def ingest_writer(
                     raise RejectedRecord(
                         f"record {r['topic']}/{r['partition']}/{r['offset']} rejected: {r['reason']} (batch {batch_id})"
                     )
-            posts = decode_valid(validated)
-            rows = {TWEETS: with_offset_block(posts), QUARANTINE: with_offset_block(rejects(validated))}
+            posts = decode_valid(validated, *clock)
+            rows = {TWEETS: with_offset_block(posts.drop("clock")), QUARANTINE: with_offset_block(rejects(validated))}
+            if clock:
+                posts, rows[LATE] = late_posts(posts, grace_seconds)
+                rows[CLOCKS] = validated.groupBy("partition", "topic").agg(F.max("timestamp").alias("newest")).select(
+                    "partition", "newest", "topic"
+                )
             if labeller is not None:
                 rows[WINDOWS] = running_totals(tables, labeller(posts))
             tables.commit(source, batch_id, rows)
@@ -116,9 +150,10 @@ def run_ingest(
     checkpoint: str,
     on_error: str = "quarantine",
     labeller: Callable[[DataFrame], DataFrame] | None = None,
+    grace_seconds: int | None = None,
 ):
     """Run the ingest stream to completion over what is available now; returns the finished query."""
-    writer = ingest_writer(spark, root, lambda: stream_id(spark, checkpoint), on_error, labeller)
+    writer = ingest_writer(spark, root, lambda: stream_id(spark, checkpoint), on_error, labeller, grace_seconds)
     query = records.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
@@ -147,3 +182,9 @@ def read_windows(spark: SparkSession, root: str, until: int | None = None) -> Da
     fields = "window_start timestamp, window_end timestamp, negative long, positive long, neutral long, number long"
     updates = _rows(spark, root, WINDOWS, until, f"dimension string, key string, {fields}")
     return latest_window_tallies(updates.withColumnRenamed("number", "batch_id")).select(*WINDOW_COLUMNS)
+
+
+def read_late_posts(spark: SparkSession, root: str, until: int | None = None) -> DataFrame:
+    """Posts that arrived after their window had closed, with how far the partition's clock was past them."""
+    fields = "event_time timestamp, window_start timestamp, lateness_us long"
+    return _rows(spark, root, LATE, until, f"topic string, partition int, offset long, {fields}")

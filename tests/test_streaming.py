@@ -212,6 +212,25 @@ def test_ingest_with_a_new_checkpoint_adds_only_what_is_missing(spark, scratch):
     assert sorted(r["offset"] for r in ingest.read_tweets(spark, tables).collect()) == list(range(12))
 
 
+def test_late_posts_are_judged_by_what_their_partition_saw_in_earlier_batches(spark, scratch):
+    def record(offset, seconds):
+        return (None, b'{"id":"1","body":"fine"}', "posts", 0, offset, T0 + dt.timedelta(seconds=seconds), 0)
+
+    def everything_positive(posts):
+        return posts.withColumn("sentiment", F.lit("POSITIVE"))
+
+    source, tables = f"{scratch}/in", f"{scratch}/tables"
+    # The grace ends 100 s after a window does: at 109 s the first window is open, at 110 s it is closed.
+    for rows in ([record(0, 109)], [record(1, 3), record(2, 110)], [record(3, 4), record(4, 10)]):
+        land(spark, rows, source, RECORD_SCHEMA)
+        stream = record_stream.read_record_stream(spark, source)
+        ingest.run_ingest(spark, stream, tables, f"{scratch}/ck", labeller=everything_positive, grace_seconds=100)
+    late = ingest.read_late_posts(spark, tables).collect()
+    assert [(r["offset"], r["lateness_us"]) for r in late] == [(3, 106_000_000)]
+    counted = ingest.read_windows(spark, tables).where("dimension = 'all'").agg(F.sum("positive")).first()[0]
+    assert counted == 4 and ingest.read_tweets(spark, tables).count() == 5
+
+
 def test_window_table_range_reads_prune_dates(spark, scratch, capsys):
     source, table, ck = f"{scratch}/in", f"{scratch}/windows", f"{scratch}/ck"
     land(spark, [post(1, 0), post(2, 3 * 86400), post(3, 3 * 86400 + 5)], source)
