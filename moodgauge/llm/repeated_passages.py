@@ -287,6 +287,8 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = 200, largest_group:
         "anchor", "covered", F.lit(0).alias("first"), (F.col("place.windows") - 1).alias("last")
     )
     known = partly.unionAll(copied).groupBy("anchor", "covered").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    # Dealt out anew, since Spark splits a very common key only where both sides of a join come from a shuffle of their own.
+    known = known.repartition(docs.sparkSession.sparkContext.defaultParallelism)
     differing = mixed.join(known, ["anchor", "covered"]).select("row", "start", "first", "last")
 
     start = F.col("start") + F.col("first")
