@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from moodgauge.llm.optimiser import Adam
 from moodgauge.llm.page_blocks import MARK, N_FEATURES, block_features, read_blocks
 
-#: So many pages, none longer than this, lend their texts to the training pages.
-SAMPLED_PAGES, SAMPLED_CHARS = 300, 20_000
-TRAINING_PAGES = 700
+#: So many pages, of whatever length, each lend so many of their texts to the training pages, cut to so many characters.
+SAMPLED_PAGES, SAMPLED_TEXTS, SAMPLED_CHARS = 300, 60, 2000
+TRAINING_PAGES = 1000
+#: Shares of training pages with nothing around the article, and of other parts that go under the first of their names.
+BARE_PAGES, PLAIN_NAMES = 0.15, 0.4
 #: Blocks of similar pages that are labelled together.
 BLOCKS_AT_ONCE = 4096
 
@@ -85,7 +87,7 @@ class PageMaker:
             body = "".join(f"<p>{self._text()}</p>" for _ in range(self.draw.randint(1, 4)))
         if self.draw.random() < 0.3:
             body = f"<h3>{self._words(5)}</h3>{body}"
-        return self._within(self.draw.choice(names), body)
+        return self._within(names[0] if self.draw.random() < PLAIN_NAMES else self.draw.choice(names), body)
 
     def _article(self) -> str:
         parts = [f"<h1 {MARK}>{self._words(12)}</h1>"] if self.draw.random() < 0.85 else []
@@ -101,10 +103,24 @@ class PageMaker:
                 parts.append(f"<blockquote {MARK}>{self._text()}</blockquote>")
             if self.draw.random() < 0.06:
                 parts.append(self._aside(ADVERT + SIDE))
-        return self._within(self.draw.choice(MAIN[:2] if self.draw.random() < 0.4 else MAIN), "".join(parts))
+        return "".join(parts)
+
+    def _wrapped_article(self) -> str:
+        return self._within(self.draw.choice(MAIN[:2] if self.draw.random() < 0.4 else MAIN), self._article())
+
+    def _bare_article(self) -> str:
+        """An article with nothing around it, often no more than one paragraph or plain text."""
+        kind = self.draw.random()
+        if kind < 0.4:
+            return f"<p {MARK}>{self._text()}</p>"
+        return f"<div {MARK}>{self._text()}</div>" if kind < 0.7 else self._article()
 
     def page(self) -> str:
+        """A page with parts around the article, or a bare one; the article may lack an element of its own."""
         chance = self.draw.random
+        if chance() < BARE_PAGES:
+            article = self._bare_article()
+            return article if chance() < 0.5 else f"<html><body>{article}</body></html>"
         form = f"<form><label>{self._words(3)}</label><button>{self._words(2)}</button></form>"
         comments = "".join(f'<div class="comment"><p>{self._text()}</p></div>' for _ in range(self.draw.randint(1, 5)))
         menu = self._within(self.draw.choice(MENU), self._links())
@@ -113,7 +129,8 @@ class PageMaker:
         after = [self._aside(SIDE)] * (chance() < 0.35) + [self._within(self.draw.choice(COMMENTS), comments)] * (chance() < 0.35)
         after += [form] * (chance() < 0.25) + [self._aside(ADVERT)] * (chance() < 0.15)
         after += [self._aside(NOTICE)] * (chance() < 0.15) + [self._aside(FOOTER)] * (chance() < 0.9)
-        body = "".join([*before, self._article(), *after])
+        article = self._article() if chance() < 0.04 else self._wrapped_article()
+        body = "".join([*before, article, *after])
         return f"<html><body>{f'<div class="wrapper">{body}</div>' if chance() < 0.3 else body}</body></html>"
 
 
@@ -220,13 +237,28 @@ class BlockLabeller:
         return found
 
 
+def _sample_texts(html: str) -> list[str]:
+    """Up to SAMPLED_TEXTS texts from all over a page."""
+    texts = [block.text[:SAMPLED_CHARS] for block in read_blocks(html)]
+    return random.Random(len(texts)).sample(texts, min(SAMPLED_TEXTS, len(texts)))
+
+
 def train(pages: DataFrame, sampled: int = SAMPLED_PAGES, made: int = TRAINING_PAGES) -> BlockLabeller:
-    """A labeller trained on made pages with texts of at most sampled pages, chosen by a hash of page_id."""
-    usable = pages.select("page_id", "html").where(F.length("html").between(1, SAMPLED_CHARS))
+    """A labeller trained on made pages with texts of at most sampled pages, chosen by a hash of page_id.
+
+    The sampled pages are read in the tasks. What comes here is bounded by SAMPLED_TEXTS and SAMPLED_CHARS.
+    """
+    usable = pages.select("page_id", F.col("html").cast("string").alias("html")).where("html <> ''")
     # Only numbers are sorted; the pages themselves are read for the sample alone.
     chosen = usable.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(sampled).collect()
-    rows = usable.where(F.col("page_id").isin([row["page_id"] for row in chosen])).orderBy("page_id", "html").collect()
-    maker = PageMaker([block.text for row in rows for block in read_blocks(row["html"])])
+    drawn = usable.where(F.col("page_id").isin([row["page_id"] for row in chosen])).dropDuplicates(["page_id"])
+
+    @F.arrow_udf("array<string>")
+    def lent(documents: pa.Array) -> pa.Array:
+        return pa.array(map(_sample_texts, documents.to_pylist()), pa.list_(pa.string()))
+
+    rows = drawn.select("page_id", lent("html").alias("texts")).collect()
+    maker = PageMaker([text for row in sorted(rows, key=lambda row: row["page_id"]) for text in row["texts"]])
     read = [read_blocks(maker.page()) for _ in range(made)]
     labels = [np.array([block.main for block in blocks], float) for blocks in read]
     return BlockLabeller().fit([block_features(blocks) for blocks in read], labels)
@@ -253,6 +285,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and text (the main text, empty if there is none), one row for each input row.
 
     Only page_id, url and html are read; other columns may have any name. Null, empty and blank pages have an
-    empty text. Repeated rows give equal results. An empty table gives an empty result.
+    empty text. Pages of any length are read whole. Repeated rows give equal results. An empty table gives an empty result.
     """
     return pages.select("page_id", "url", main_text(pages, train(pages)).alias("text"))

@@ -33,6 +33,8 @@ class Kind:
 THRESHOLD = 0.5
 #: So many characters before a span, and as many after it, are searched for words.
 CONTEXT = 40
+#: Matches whose spans are listed together, so that no long list is copied for each further match.
+MATCHES_AT_ONCE = 256
 #: Countries by the length of their account numbers (IBAN).
 IBAN_COUNTRIES = {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
@@ -131,7 +133,8 @@ def _spans_of_kind(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind, in order.
 
     The matches and the stretches between them make up the text in turn, so places follow from their lengths. The
-    characters ahead of each place are carried along, so that a text with many matches is still read once.
+    characters ahead of each place are carried along, so that a text with many matches is still read once. Spans
+    are listed by MATCHES_AT_ONCE matches, so the time grows with the matches and not with their square.
     """
     nothing = F.array().cast(f"array<{SPAN}>")
 
@@ -159,8 +162,24 @@ def _spans_of_kind(text: Column, kind: Kind) -> Column:
         F.regexp_extract_all(text, F.lit(followed), F.lit(1)),
         lambda piece, after: F.struct(piece["match"].alias("match"), piece["before"].alias("before"), after.alias("after")),
     )
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("ahead"), nothing.alias("found"))
-    return F.when(text.rlike(kind.needs), F.aggregate(parts, start, add)["found"]).otherwise(nothing)
+
+    def list_spans(parts: Column) -> Column:
+        def add_portion(state: Column, portion: Column) -> Column:
+            start = F.struct(state["at"].alias("at"), state["ahead"].alias("ahead"), nothing.alias("found"))
+            of_portion = F.slice(parts, portion * MATCHES_AT_ONCE + 1, F.lit(MATCHES_AT_ONCE))
+            return F.aggregate(
+                of_portion,
+                start,
+                add,
+                lambda end: F.struct(end["at"], end["ahead"], F.concat(state["lists"], F.array(end["found"])).alias("lists")),
+            )
+
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("ahead"), F.array().cast(f"array<array<{SPAN}>>").alias("lists"))
+        portions = F.sequence(F.lit(0), F.floor(F.size(parts) / MATCHES_AT_ONCE).cast("int"))
+        return F.flatten(F.aggregate(portions, start, add_portion)["lists"])
+
+    # As the only element of a list, the matches are found once and not again for each portion.
+    return F.when(text.rlike(kind.needs), F.transform(F.array(parts), list_spans)[0]).otherwise(nothing)
 
 
 def personal_spans(text: Column) -> Column:

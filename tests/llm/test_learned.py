@@ -1,10 +1,13 @@
 """The learned operators: held-out accuracy, and their gradients against small differences."""
 
+import html
 import os
 import random
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from moodgauge.llm import main_text, page_blocks, text_quality
 
@@ -61,6 +64,29 @@ def test_main_text_of_made_pages_with_texts_not_trained_on(spark, sf001):
     assert np.mean(right) > 0.97
 
 
+def article(page):
+    """The text of the article element, cut out by patterns that fit the stored pages."""
+    inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    blocks = re.split("</?(?:p|h1)>", re.sub("</?b>", "", inside).replace("<br>", " "))
+    return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
+
+@pytest.mark.parametrize("longer", ["", "<p>One more paragraph, said again and again.</p>" * 450])
+def test_stored_pages_give_their_articles(spark, sf001, longer):
+    pages = spark.read.parquet(os.path.join(sf001, "pages.parquet")).where("html LIKE '%<article>%'")
+    pages = pages.withColumn("html", F.replace("html", F.lit("</article>"), F.lit(f"{longer}</article>")))
+    # Made-up pages that consist of little more than a text.
+    bare = {
+        -1: "<p>Only one paragraph of plain text stands on this page and nothing else.</p>",
+        -2: "<html><body><h1>A title</h1><p>And one paragraph, with a few words.</p></body></html>",
+    }
+    pages = pages.select("page_id", "url", "html").unionAll(spark.createDataFrame([(i, "u", h) for i, h in bare.items()], "page_id long, url string, html string"))
+    found = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
+    assert found.pop(-1) == bare.pop(-1)[3:-4]
+    assert found.pop(-2) == "A title\nAnd one paragraph, with a few words."
+    assert found == {r["page_id"]: article(r["html"]) for r in pages.where("page_id >= 0").collect()}
+
+
 def test_main_text_of_odd_and_empty_tables(spark):
     # Made-up pages, some of them broken on purpose.
     pages = [None, "", " ", "<", "<p>", "</p></p>", "<!-- <p>x</p>", "<script>var a = '<p>'", "<div>" * 3000 + "x", "&nbsp;&#0;&bogus;"]

@@ -81,3 +81,10 @@ def test_odd_texts(documents, odd, empty):
     assert find_personal_data(odd).where("size(spans) > 0").count() == 0
     long = documents([(1, "1" * 100_000), (2, "a." * 50_000 + "@b.c"), (3, "+1" + " " * 100_000), (4, "x@y.zz " * 3000)])
     assert {i: len(s) for i, s in spans(find_personal_data(long).collect()).items()} == {1: 0, 2: 1, 3: 0, 4: 3000}
+
+
+def test_places_hold_in_a_text_with_many_matches(documents):
+    text = " ".join(f"é{n}@b.cc" for n in range(3000)) + " SSN 123-45-6789"
+    found = spans(find_personal_data(documents([(1, text)])).collect())[1]
+    assert found[:-1] == [("email", m.start(), m.end()) for m in re.finditer(PATTERNS["email"], text)]
+    assert found[-1] == ("ssn", len(text) - 11, len(text))
