@@ -3,8 +3,8 @@
 Each text is sketched by one-permutation hashing: one pass over its shingles fills a row of bins with minima,
 and empty bins borrow from filled ones chosen by hashing (optimal densification). Documents that agree on a band
 of bins meet in a bucket. In a bucket all are compared with one centre only, so candidate pairs grow with the
-documents and not with their square. What such a star leaves apart is then compared in blocks, so that no link
-that could join two groups is missed.
+documents and not with their square. What such a star leaves apart is then compared in blocks, as far as documents
+share rare shingles, so that no link that could join two groups is missed.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ from moodgauge.llm.components import connected_components
 #: 0.99999; texts of similarity 0.3 do so with a chance of 0.004.
 BANDS, ROWS = 64, 8
 BINS = BANDS * ROWS
-#: Documents of a group that are compared with each other in one task.
-BLOCK = 400
+#: Documents of a family, and shingles of them, in a block; two blocks are compared with each other in one task.
+BLOCK, BLOCK_SHINGLES = 400, 4_000_000
+#: Shingles are counted in 2 to the power of this many slots.
+SLOT_BITS = 22
 #: Shingles compared at once within a block.
 COLUMNS = 4096
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -201,13 +203,57 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     )
 
 
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """id and rare: so many of each document's rarest shingles that similar documents share one.
+
+    sets has id and shingles, one row for each document. A document that lacks more than 100 - percent % of another's shingles isn't
+    similar to it, so similar ones share at least one among that many, whatever the order, if it is the same for
+    all. Rarest first leaves the fewest to look at. Shingles are counted in a fixed number of slots, which can only
+    overstate; a shingle whose slot was met once stands in one document alone and is left out.
+    """
+    slots = 1 << SLOT_BITS
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = np.zeros(slots, np.int64)
+        for batch in batches:
+            met += np.bincount(_slots(batch["shingles"].flatten()), minlength=slots)
+        used = np.flatnonzero(met)
+        for at in range(0, len(used), 1 << 16):
+            part = used[at : at + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(met[part])], names=["slot", "met"])
+
+    totals = sets.select("shingles").mapInArrow(counted, "slot long, met long").groupBy("slot").agg(F.sum("met").alias("met"))
+    met = np.zeros(slots, np.uint32)
+    # At most one row for each slot, however many documents there are.
+    table = totals.where("met > 1").toArrow()
+    met[table["slot"].to_numpy()] = np.minimum(table["met"].to_numpy(), 0xFFFFFFFF)
+    shared = sets.sparkSession.sparkContext.broadcast(met)
+
+    @F.arrow_udf("array<long>")
+    def rarest(sets: pa.Array) -> pa.Array:
+        found = []
+        for listed in sets:
+            shingles = listed.values.to_numpy()
+            often = shared.value[_slots(listed.values)]
+            first = np.lexsort((shingles, often))[: len(shingles) + 1 - -(-len(shingles) * percent // 100)]
+            found.append(shingles[first[often[first] > 0]].view(np.uint64))
+        return _lists(found)
+
+    return sets.select("id", rarest("shingles").alias("rare"))
+
+
+def _slots(shingles: pa.Array) -> np.ndarray:
+    return (_mix(shingles.to_numpy(zero_copy_only=False).view(np.uint64)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
 def _links_beyond_stars(
     members: DataFrame, centres: DataFrame, sets: DataFrame, links: DataFrame, percent: int
 ) -> DataFrame:
     """Links between documents that share a bucket but that the stars did not connect.
 
-    The buckets around one component form a group. Its documents are dealt into blocks, and each pair of blocks
-    with documents to connect is compared in a task of its own.
+    The buckets around one component form a group. Texts from one template share buckets without being similar, so
+    a group is first taken apart into families whose members share rare shingles; most documents are left alone
+    then. The documents of a family are dealt into blocks, and each pair of blocks is compared in a task of its own.
     """
     known = connected_components(links)
     placed = checkpointed(
@@ -218,21 +264,41 @@ def _links_beyond_stars(
     )
     around = centres.join(placed, F.col("centre") == F.col("id")).select("bucket", F.col("component").alias("group"))
     grouped = checkpointed(members.join(around, "bucket").select("group", "id").distinct().join(placed, "id"))
-    sizes = grouped.groupBy("group").agg(
-        F.count(F.lit(1)).alias("size"), F.count(F.when(F.col("component") != F.col("group"), 1)).alias("apart")
+    open_groups = grouped.where(F.col("component") != F.col("group")).select("group").distinct()
+    candidates = grouped.join(open_groups, "group")
+
+    rare = _rare_shingles(sets.join(candidates.select("id").distinct(), "id", "left_semi"), percent)
+    # A document has a node in each of its groups. Should two nodes ever get one hash, their families are compared as one.
+    nodes = checkpointed(
+        candidates.join(rare, "id")
+        .select("group", F.xxhash64("group", "id").alias("node"), F.explode("rare").alias("shingle"))
+        .select("node", F.xxhash64("group", "shingle").alias("shingle"))
+    )
+    firsts = nodes.groupBy("shingle").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    families = connected_components(nodes.join(firsts, "shingle").select(F.col("node").alias("a"), F.col("first").alias("b")))
+    related = checkpointed(
+        candidates.withColumn("node", F.xxhash64("group", "id"))
+        .join(families.select(F.col("id").alias("node"), F.col("component").alias("family")), "node")
+        .join(sets.select("id", F.size("shingles").alias("n")), "id")
+        .select("family", "id", "component", "n")
+    )
+    blocks = F.greatest(F.ceil(F.col("size") / BLOCK), F.least(F.col("size"), F.ceil(F.col("total") / BLOCK_SHINGLES)))
+    open_families = (
+        related.groupBy("family")
+        .agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("total"), F.min("component").alias("a"), F.max("component").alias("b"))
+        .where("a < b")
+        .select("family", blocks.cast("int").alias("blocks"))
     )
-    # A group of a component and one more document has been compared already: its centre was in that component.
-    open_groups = sizes.where("apart > 0").select("group", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    dealt = grouped.join(open_groups, "group").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    dealt = related.join(open_families, "family").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
     pairs = dealt.withColumn("other", F.explode(others)).select(
-        "group", "id", "component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")
+        "family", "id", "component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")
     )
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         return _links_in_block(rows, percent)
 
-    return pairs.join(sets, "id").groupBy("group", "x", "y").applyInPandas(compared, "a long, b long")
+    return pairs.join(sets, "id").groupBy("family", "x", "y").applyInPandas(compared, "a long, b long")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

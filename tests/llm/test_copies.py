@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from moodgauge.llm import near_copies
 from moodgauge.llm.components import connected_components
 from moodgauge.llm.exact_copies import drop_copies, group_copies
 from moodgauge.llm.near_copies import drop_near_copies, group_near_copies
@@ -89,6 +90,25 @@ def test_near_copies_of_short_texts_match_brute_force(documents):
     assert {r["doc_id"]: r["component_id"] for r in found} == groups
 
 
+def test_near_copies_among_texts_of_one_template(documents, monkeypatch):
+    # Made-up texts that share half of their words; some also have near copies, and chains of these.
+    draw = random.Random(5)
+    frame = [f"t{n}" for n in range(60)]
+    texts = []
+    for n in range(150):
+        words = [*frame[:30], *(f"w{draw.randrange(10**6)}" for _ in range(60)), *frame[30:]]
+        texts.append(" ".join(words))
+        for _ in range(n % 7 // 3 * 3):
+            words[draw.randrange(len(words))] = "other"
+            texts.append(" ".join(words))
+    draw.shuffle(texts)
+    sets = {i: shingles(text, 4) for i, text in enumerate(texts)}
+    groups = near_groups(sets)
+    monkeypatch.setattr(near_copies, "BLOCK", 5)
+    found = near_copies.group_near_copies(documents(enumerate(texts)), 4).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == groups
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(200)] + [(300, 301), (301, 300), (400, 400), (None, 7)]
     found = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
