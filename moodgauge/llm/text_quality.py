@@ -24,6 +24,8 @@ PORTION_BYTES = 1 << 20
 LAGS = range(2, 26)
 #: At most so many labelled documents are learned from.
 TRAINING_DOCUMENTS = 6000
+#: Of a longer document, so many passages are learned from, evenly spread over it. Scores always cover all passages.
+TRAINING_PASSAGES = 128
 #: Documents that score at least this are kept.
 THRESHOLD = 0.3
 
@@ -146,7 +148,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
     """Learn quality from the labelled documents that are not held out, or from a random sample of most of them.
 
     The sample is drawn by a hash of doc_id, so it is the same each time. Passages are measured in the tasks;
-    only the features of the sample come here. Rows whose quality is neither 0 nor 1 are not learned from.
+    only the features of the sample come here, of at most TRAINING_PASSAGES passages for each document. Rows whose quality is neither 0 nor 1 are not learned from.
     """
     marked = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id")))
     chosen = (
@@ -161,6 +163,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
         for batch in batches:
             for text, doc_id, quality in zip(*(batch[c].to_pylist() for c in range(3)), strict=True):
                 features = passage_features([(text or "").encode("utf-8", "surrogatepass")])[0]
+                if len(features) > TRAINING_PASSAGES:
+                    features = features[np.linspace(0, len(features) - 1, TRAINING_PASSAGES).astype(int)]
                 row = {"id": [doc_id], "quality": [quality], "features": [features.astype(np.float16).tobytes()]}
                 yield pa.RecordBatch.from_pydict(row, pa.schema([("id", pa.int64()), ("quality", pa.int32()), ("features", pa.binary())]))
 

@@ -66,6 +66,12 @@ def _record(page_id: int | None, url: str | None, html: str, refers_to: int | No
     return b"WARC/1.1\r\n" + lines.encode("utf-8", "surrogatepass") + b"\r\n" + block + b"\r\n\r\n"
 
 
+def open_address(address: str) -> tuple[FileSystem, str]:
+    """The file system and path of an address as Spark writes it; S3 goes by other names there (s3a, s3n)."""
+    scheme, sign, rest = address.partition("://")
+    return FileSystem.from_uri(f"s3://{rest}" if sign and scheme in ("s3a", "s3n") else address)
+
+
 def write_archives(records: DataFrame, folder: str) -> DataFrame:
     """Write the records that plan_records gives to gzipped archives in folder; return archive and records of each.
 
@@ -74,7 +80,7 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
     """
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(folder)
+        files, root = open_address(folder)
         files.create_dir(root)
         date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         out, name, count = None, "", 0
@@ -105,7 +111,7 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
 
 def _members(archive: str) -> Iterator[bytes]:
     """The decompressed gzip members of an archive, one after another."""
-    files, path = FileSystem.from_uri(archive)
+    files, path = open_address(archive)
     with files.open_input_stream(path, compression=None) as stream:
         waiting = stream.read(READ_BYTES)
         while waiting:

@@ -27,6 +27,18 @@ def test_quality_of_odd_and_empty_tables(spark, odd, empty):
     assert text_quality.score_quality(empty, labels).count() == 0
 
 
+def test_a_long_labelled_text_is_learned_from_in_part(documents, monkeypatch):
+    # Made-up texts: the good ones are words, the poor ones signs; one of them is very long.
+    rows = [(n, "plain words of a text. " * 9 if n % 2 else "$$ ## || %% " * 9) for n in range(200)] + [(201, "plain words of a text. " * 100_000)]
+    labels = documents(rows).selectExpr("doc_id", "cast(doc_id % 2 as int) AS quality")
+    learned = []
+    fit = text_quality.PassageAttention.fit
+    monkeypatch.setattr(text_quality.PassageAttention, "fit", lambda self, bags, marks: learned.extend(map(len, bags)) or fit(self, bags, marks))
+    found = text_quality.score_quality(documents(rows), labels).collect()
+    assert max(learned) == text_quality.TRAINING_PASSAGES
+    assert all(r["predicted"] == r["doc_id"] % 2 for r in found)
+
+
 def slopes_agree(weights, loss, slopes):
     draw = random.Random(1)
     for name, slope in slopes.items():

@@ -5,6 +5,7 @@ import hashlib
 
 import pytest
 
+from moodgauge.llm import web_archives
 from moodgauge.llm.web_archives import archive_pages, parse_record, plan_records, read_archives, write_archives
 
 
@@ -40,3 +41,12 @@ def test_archives_are_plain_gzip_and_damage_is_found(pages, scratch):
         file.truncate(100)
     with pytest.raises(Exception, match="ends within a record"):
         read_archives(written).collect()
+
+
+def test_addresses_as_spark_writes_them(monkeypatch):
+    class Named:
+        from_uri = staticmethod(lambda uri: uri)
+
+    monkeypatch.setattr(web_archives, "FileSystem", Named)
+    given = ["s3a://b/k x", "s3n://b/k", "s3://b/k", "hdfs://h:1/s3a", "file:///tmp/a", "/tmp/a"]
+    assert list(map(web_archives.open_address, given)) == ["s3://b/k x", "s3://b/k", *given[2:]]
