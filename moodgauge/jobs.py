@@ -330,9 +330,8 @@ def running_tallies(spark: SparkSession, tables_dir: str, run_dir: str | None =
     """Stream the stored labelled posts through the window job; returns the table at its latest revisions."""
     run = run_dir or new_run_dir(spark, "running-tallies")
     window_job.use_rocksdb_state(spark)
-    window_job.labelled_window_job(
-        spark, tables_dir, f"{run}/windows", f"{run}/checkpoint", path_glob=f"{tb.LABELLED_TWEETS}.parquet"
-    )
+    source = tb.stream_path(tables_dir, tb.LABELLED_TWEETS)
+    window_job.labelled_window_job(spark, source, f"{run}/windows", f"{run}/checkpoint")
     return window_job.read_window_table(spark, f"{run}/windows")
 
 
@@ -491,7 +490,7 @@ def late_records_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame
 def read_tweet_stream(spark: SparkSession, tables_dir: str, start: str = "earliest", run_dir: str | None = None) -> DataFrame:
     """Read the landed records as a stream into a table holding each record once; returns that table."""
     run = run_dir or new_run_dir(spark, "record-stream")
-    stream = record_stream.read_record_stream(spark, tables_dir, path_glob=f"{tb.TWEET_RECORDS}.parquet")
+    stream = record_stream.read_record_stream(spark, tb.stream_path(tables_dir, tb.TWEET_RECORDS))
     record_stream.land_records(spark, stream, f"{run}/records", f"{run}/checkpoint", skip_existing=start == "latest")
     return record_stream.read_landed(spark, f"{run}/records")
 
@@ -499,7 +498,7 @@ def read_tweet_stream(spark: SparkSession, tables_dir: str, start: str = "earlie
 def ingest_tweet_records(spark: SparkSession, tables_dir: str, on_error: str = "quarantine", run_dir: str | None = None) -> DataFrame:
     """Stream the landed records into the tweets and quarantine tables; returns the tweets table."""
     run = run_dir or new_run_dir(spark, "ingest")
-    stream = record_stream.read_record_stream(spark, tables_dir, path_glob=f"{tb.TWEET_RECORDS}.parquet")
+    stream = record_stream.read_record_stream(spark, tb.stream_path(tables_dir, tb.TWEET_RECORDS))
     ingest.run_ingest(spark, stream, f"{run}/tables", f"{run}/checkpoint", on_error)
     return ingest.read_tweets(spark, f"{run}/tables")
 
@@ -507,7 +506,7 @@ def ingest_tweet_records(spark: SparkSession, tables_dir: str, on_error: str = "
 def ingest_quarantine(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Stream the landed records through the ingest job; returns its quarantine table (rejects with reasons)."""
     run = run_dir or new_run_dir(spark, "ingest")
-    stream = record_stream.read_record_stream(spark, tables_dir, path_glob=f"{tb.TWEET_RECORDS}.parquet")
+    stream = record_stream.read_record_stream(spark, tb.stream_path(tables_dir, tb.TWEET_RECORDS))
     ingest.run_ingest(spark, stream, f"{run}/tables", f"{run}/checkpoint")
     return ingest.read_quarantine(spark, f"{run}/tables")
 
@@ -518,7 +517,7 @@ def set_late_posts_apart(
     """Stream the landed records into windows and a table of late posts; returns both counts for each window."""
     run = run_dir or new_run_dir(spark, "late-posts")
     lexicon = _lexicon(spark, tables_dir)
-    stream = record_stream.read_record_stream(spark, tables_dir, path_glob=f"{tb.TWEET_RECORDS}.parquet")
+    stream = record_stream.read_record_stream(spark, tb.stream_path(tables_dir, tb.TWEET_RECORDS))
     ingest.run_ingest(
         spark,
         stream,
@@ -546,7 +545,7 @@ def frequent_hashtags(spark: SparkSession, tables_dir: str, percent: float = 1,
 def _records_windows(spark, tables_dir, with_hashtag, run_dir, name):
     run = run_dir or new_run_dir(spark, name)
     window_job.use_rocksdb_state(spark)
-    stream = record_stream.read_record_stream(spark, tables_dir, path_glob=f"{tb.TWEET_RECORDS}.parquet")
+    stream = record_stream.read_record_stream(spark, tb.stream_path(tables_dir, tb.TWEET_RECORDS))
     window_job.records_window_job(
         spark, stream, _lexicon(spark, tables_dir), f"{run}/windows", f"{run}/checkpoint", with_hashtag=with_hashtag
     )
@@ -570,12 +569,11 @@ def continuous_report(spark: SparkSession, tables_dir: str, nick=None, run_dir:
         nick = spark.range(1).select(busiest_key(_windows(spark, tables_dir), "user")).first()[0]
     report.run_continuous_report(
         spark,
-        tables_dir,
+        tb.stream_path(tables_dir, tb.WINDOW_UPDATES),
         f"{run}/windows",
         f"{run}/reports",
         f"{run}/checkpoint",
         nick,
-        path_glob=f"{tb.WINDOW_UPDATES}.parquet",
         echo=False,
     )
     return report.read_reports(spark, f"{run}/reports")
