@@ -537,8 +537,8 @@ def set_late_posts_apart(
 def frequent_hashtags(spark: SparkSession, tables_dir: str, percent: float = 1, run_dir: str | None = None) -> DataFrame:
     """Stream the labelled posts and return the hashtags that make up ``percent`` % of the tagged ones."""
     run = run_dir or new_run_dir(spark, "frequent-hashtags")
-    reader = spark.readStream.schema(LABELLED_SCHEMA).option("pathGlobFilter", f"{tb.LABELLED_TWEETS}.parquet")
-    frequent_tags.follow_tags(spark, reader.parquet(tables_dir), f"{run}/tables", f"{run}/checkpoint")
+    posts = spark.readStream.schema(LABELLED_SCHEMA).parquet(tb.stream_path(tables_dir, tb.LABELLED_TWEETS))
+    frequent_tags.follow_tags(spark, posts, f"{run}/tables", f"{run}/checkpoint")
     return frequent_tags.frequent_tags(frequent_tags.read_summary(spark, f"{run}/tables"), percent)
 
 

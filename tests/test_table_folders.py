@@ -21,7 +21,7 @@ def rows(df):
     return sorted(map(str, df.collect()))
 
 
-@pytest.mark.parametrize("job", ["continuous_report", "read_tweet_stream", "running_tallies"])
+@pytest.mark.parametrize("job", ["continuous_report", "frequent_hashtags", "read_tweet_stream", "running_tallies"])
 def test_streams_read_every_file_of_a_table(spark, sf0001, folders, job):
     found = rows(getattr(jobs, job)(spark, folders))
     assert found and found == rows(getattr(jobs, job)(spark, sf0001))
