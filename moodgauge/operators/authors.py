@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodgauge.schemas import POST_FIELDS, RECORD_KEY, TALLY_COLUMNS, WINDOW_KEY
+from moodgauge.schemas import POST_FIELDS, RECORD_KEY, TALLY_COLUMNS, USER, WINDOW_KEY
 from moodgauge.sources.records import decode_tweets, post_fields, with_validation
 
 
@@ -16,13 +16,32 @@ def most_active_author(records: DataFrame) -> str | None:
     return first["nick"] if first else None
 
 
-def with_author(records: DataFrame, nick: str | Column) -> DataFrame:
+def busiest_author(windows: DataFrame) -> str | None:
+    """The same author from the window table of these records: each of their posts counts in one window of the author."""
+    posts = F.sum(sum(F.col(c) for c in TALLY_COLUMNS)).alias("posts")
+    first = windows.where(F.col("dimension") == USER).groupBy("key").agg(posts).orderBy(F.desc("posts"), F.asc("key")).first()
+    return first["key"] if first else None
+
+
+def may_be_authored(nick: str | None) -> Column:
+    """Whether a record can be the author's at all, told without parsing its value.
+
+    A nick stands in the value as it is, unless the value has escapes.
+    """
+    if nick is None:
+        return F.lit(True)
+    name, value = F.encode(F.lit(nick), "UTF-8"), F.col("value")
+    written = F.contains(value, name) | F.contains(value, F.encode(F.lit("\\"), "UTF-8"))
+    return F.coalesce(written, F.lit(False)) | F.coalesce(F.col("key") == name, F.lit(False))
+
+
+def with_author(records: DataFrame, nick: str | None) -> DataFrame:
     """records with ``valid`` and ``authored``: whether each is valid and whether it is the author's.
 
     A record is the author's when it is valid and its nick equals ``nick``
     exactly, or when its key is ``nick`` in UTF-8, valid or not.
     """
-    name = nick if isinstance(nick, Column) else F.lit(nick).cast("string")
+    name = F.lit(nick).cast("string")
     sent_by = post_fields(F.col("_v"), F.col("value").cast("string"))[POST_FIELDS.index("nick")]
     valid = F.col("reason").isNull()
     authored = (valid & sent_by.eqNullSafe(name)) | F.col("key").eqNullSafe(F.encode(name, "UTF-8"))
@@ -30,9 +49,11 @@ def with_author(records: DataFrame, nick: str | Column) -> DataFrame:
     return marked.withColumn("authored", F.coalesce("authored", F.lit(False)))
 
 
-def authored_records(records: DataFrame, nick: str | Column) -> DataFrame:
+def authored_records(records: DataFrame, nick: str | None) -> DataFrame:
     """Each distinct record of the author once, with its raw value and whether it is valid."""
-    mine = with_author(records, nick).where("authored").dropDuplicates(RECORD_KEY)
+    # De-duplicated first, so that all tasks share the parsing however few files there are.
+    candidates = records.where(may_be_authored(nick)).dropDuplicates(RECORD_KEY)
+    mine = with_author(candidates, nick).where("authored")
     return mine.select(*RECORD_KEY, "timestamp", "value", "valid")
 
 

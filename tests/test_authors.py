@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from moodgauge import jobs
 from moodgauge.functions.scoring import label_posts
-from moodgauge.operators import key_lookup
+from moodgauge.operators import authors, key_lookup
 from moodgauge.operators.tallies import window_table
 from moodgauge.schemas import RECORD_KEY, RECORD_SCHEMA, WINDOW_COLUMNS, WINDOW_KEY
 from moodgauge.sources.records import decode_tweets
@@ -54,3 +54,17 @@ def test_a_key_is_found_in_one_bucket(spark, scratch, capsys):
     assert "bucket" in capsys.readouterr().out.split("PartitionFilters")[1].split("]")[0]
     assert [r["n"] for r in key_lookup.read_key(spark, f"{scratch}/t", "hashtag", None).collect()] == [1]
     assert [r["n"] for r in key_lookup.read_key(spark, f"{scratch}/t", "hashtag", "null").collect()] == [2]
+
+
+def test_records_that_may_be_an_authors_are_told_without_parsing(spark):
+    # Posts made up for the test; the second has an escape in the nick.
+    posts = [
+        (None, b'{"nick":"ann","body":"x"}', 0),
+        (None, b'{"nick":"\\u0061nn","body":"x"}', 1),
+        (None, b'{"nick":"bob","body":"x"}', 2),
+        (b"ann", None, 3),
+        (None, None, 4),
+    ]
+    table = spark.createDataFrame(posts, "key binary, value binary, offset long")
+    assert {r["offset"] for r in table.where(authors.may_be_authored("ann")).collect()} == {0, 1, 3}
+    assert table.where(authors.may_be_authored(None)).count() == 5
