@@ -416,9 +416,12 @@ def erase_author(spark: SparkSession, tables_dir: str, nick: str | None = None,
     write_version(spark, landed, _records(spark, tables_dir))
     stored = read_version(spark, landed)
     write_version(spark, table, tallies.window_table(_label_records(spark, tables_dir, stored)))
-    name = authors.most_active_author(stored) if nick is None else nick
+    name = authors.busiest_author(read_version(spark, table)) if nick is None else nick
 
-    write_version(spark, f"{run}/marked", authors.with_author(stored, name))
+    possible = authors.may_be_authored(name)
+    others = stored.where(~possible).withColumn("authored", F.lit(False))
+    mine = authors.with_author(stored.where(possible), name).drop("valid")
+    write_version(spark, f"{run}/marked", mine.unionByName(others))
     marked = read_version(spark, f"{run}/marked")
     deleted = tallies.window_table(_label_records(spark, tables_dir, marked.where("authored").select(*stored.columns)))
     write_version(spark, f"{run}/corrections", authors.subtract_windows(read_version(spark, table), deleted))
