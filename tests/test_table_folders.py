@@ -31,5 +31,5 @@ def test_streams_read_every_file_of_a_table(spark, sf0001, folders, job):
 def test_a_batch_that_is_one_file_is_validated_by_all_tasks(spark, sf0001):
     posts = window_job.posts_from_records(tb.read_records(spark, sf0001), rejects_move_clock=False)
     plan = posts._jdf.queryExecution().optimizedPlan().toString()
-    assert "parse_json" in plan.lower()
-    assert "parse_json" not in plan.split("RepartitionByExpression")[1].lower()
+    above, below = plan.split("RepartitionByExpression")
+    assert "Filter" in above and "Filter" not in below
