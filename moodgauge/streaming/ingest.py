@@ -55,7 +55,8 @@ def unseen_records(tables: JointTables, batch: DataFrame) -> DataFrame:
     for name in (TWEETS, QUARANTINE):
         seen = tables.read(name, folders=folders)
         if seen is not None:
-            new = new.join(seen.select(*RECORD_KEY, "offset_block"), [*RECORD_KEY, "offset_block"], "left_anti")
+            # Joined on the key that the records are de-duplicated by, so that they needn't be shuffled again.
+            new = new.join(seen.select(*RECORD_KEY), RECORD_KEY, "left_anti")
     return new
 
 
@@ -68,12 +69,10 @@ def running_totals(tables: JointTables, labelled: DataFrame) -> DataFrame:
     if stored is None:
         return counted
     latest = latest_window_tallies(stored.withColumnRenamed("number", "batch_id"))
-    changed = counted.select(*[F.col(c).alias(f"_{c}") for c in WINDOW_KEY])
-    same = F.lit(True)
-    for c in WINDOW_KEY:
-        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-    both = counted.unionByName(latest.join(changed, same, "left_semi").select(*WINDOW_COLUMNS, month))
-    return both.groupBy(*WINDOW_KEY, "window_end", "window_month").agg(*sum_tallies()).select(*counted.columns)
+    before = latest.select(*WINDOW_COLUMNS, month, F.lit(False).alias("changed"))
+    both = counted.withColumn("changed", F.lit(True)).unionByName(before)
+    totals = both.groupBy(*WINDOW_KEY, "window_end", "window_month").agg(*sum_tallies(), F.max("changed").alias("changed"))
+    return totals.where("changed").select(*counted.columns)
 
 
 def clocked_records(tables: JointTables, new: DataFrame) -> DataFrame:
