@@ -25,8 +25,8 @@ from moodgauge.llm.common import checkpointed, hash128, whole_text
 
 #: Bytes of the piece that places a window.
 ANCHOR = 40
-#: Bytes of text worked on at once.
-BLOCK = 1 << 20
+#: Bytes of text worked on at once; a task holds some 200 bytes of numbers for each.
+BLOCK = 1 << 18
 #: Stretches compared at once in one task.
 COMPARED_AT_ONCE = 5_000
 #: An anchor with more stretches than this has its windows counted by a shuffle instead of within one task.
