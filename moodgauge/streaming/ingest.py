@@ -117,27 +117,25 @@ def ingest_writer(
             return
         new = unseen_records(tables, batch)
         clock = [] if grace_seconds is None else ["clock"]
-        validated = with_validation(clocked_records(tables, new) if clock else new).persist()
-        try:
-            if on_error == "fail":
-                bad = validated.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "reason").limit(1).collect()
-                if bad:
-                    r = bad[0]
-                    raise RejectedRecord(
-                        f"record {r['topic']}/{r['partition']}/{r['offset']} rejected: {r['reason']} (batch {batch_id})"
-                    )
-            posts = decode_valid(validated, *clock)
-            rows = {TWEETS: with_offset_block(posts.drop("clock")), QUARANTINE: with_offset_block(rejects(validated))}
-            if clock:
-                posts, rows[LATE] = late_posts(posts, grace_seconds)
-                rows[CLOCKS] = validated.groupBy("partition", "topic").agg(F.max("timestamp").alias("newest")).select(
-                    "partition", "newest", "topic"
+        # Not persisted: Spark drops a persisted result as soon as a table that it was worked out from is written to.
+        validated = with_validation(clocked_records(tables, new) if clock else new).localCheckpoint()
+        if on_error == "fail":
+            bad = validated.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "reason").limit(1).collect()
+            if bad:
+                r = bad[0]
+                raise RejectedRecord(
+                    f"record {r['topic']}/{r['partition']}/{r['offset']} rejected: {r['reason']} (batch {batch_id})"
                 )
-            if labeller is not None:
-                rows[WINDOWS] = running_totals(tables, labeller(posts))
-            tables.commit(source, batch_id, rows)
-        finally:
-            validated.unpersist()
+        posts = decode_valid(validated, *clock)
+        rows = {TWEETS: with_offset_block(posts.drop("clock")), QUARANTINE: with_offset_block(rejects(validated))}
+        if clock:
+            posts, rows[LATE] = late_posts(posts, grace_seconds)
+            rows[CLOCKS] = validated.groupBy("partition", "topic").agg(F.max("timestamp").alias("newest")).select(
+                "partition", "newest", "topic"
+            )
+        if labeller is not None:
+            rows[WINDOWS] = running_totals(tables, labeller(posts))
+        tables.commit(source, batch_id, rows)
 
     return write
 

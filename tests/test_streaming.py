@@ -212,6 +212,24 @@ def test_ingest_with_a_new_checkpoint_adds_only_what_is_missing(spark, scratch):
     assert sorted(r["offset"] for r in ingest.read_tweets(spark, tables).collect()) == list(range(12))
 
 
+def test_a_later_batch_is_worked_out_once_for_all_tables(spark, scratch):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(value):
+        worked_out.add(1)
+        return bytes(value)
+
+    def everything_positive(posts):
+        return posts.withColumn("sentiment", F.lit("POSITIVE"))
+
+    write = ingest.ingest_writer(spark, f"{scratch}/tables", "stream", labeller=everything_positive)
+    for batch in range(3):
+        rows = [(None, b'{"id":"1","body":"fine"}', "posts", 0, 10 * batch + i, T0, 0) for i in range(10)]
+        write(spark.createDataFrame(rows, RECORD_SCHEMA).withColumn("value", counted("value")), batch)
+        assert worked_out.value == 10 * (batch + 1)
+
+
 def test_late_posts_are_judged_by_what_their_partition_saw_in_earlier_batches(spark, scratch):
     def record(offset, seconds):
         return (None, b'{"id":"1","body":"fine"}', "posts", 0, offset, T0 + dt.timedelta(seconds=seconds), 0)
